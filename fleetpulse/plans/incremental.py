@@ -19,7 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import marts as M
-from fleetpulse.plans.detection import persist_new_anomalies, detect_from_warehouse, write_digest
+from fleetpulse.plans.detection import (
+    detect_from_warehouse,
+    detection_inputs,
+    persist_new_anomalies,
+    write_digest,
+)
 from fleetpulse.sources.schemas import FACT_DATE_COLUMN
 from fleetpulse.sources.warehouse import FACT_OF_SOURCE, Warehouse
 
@@ -47,8 +52,13 @@ def batch_dates(batches: dict[str, DataFrame]) -> dict[str, list[dt.date]]:
 
 
 def rows_on_dates(wh: Warehouse, source: str, dates: list[dt.date]) -> DataFrame:
-    date_col = FACT_DATE_COLUMN[source]
-    return wh.read(FACT_OF_SOURCE[source]).filter(F.col(date_col).isin(list(dates)))
+    """All rows received so far for some dates of a fact.
+
+    Only those date partitions are listed and read (explicit partition
+    paths under the table's base path), so the cost of a refresh follows
+    the dates it touches, not the length of the history.
+    """
+    return wh.read_dates(FACT_OF_SOURCE[source], dates)
 
 
 def refresh_zone_kpi(wh: Warehouse, ride_dates: list[dt.date]) -> None:
@@ -105,7 +115,8 @@ def apply_drop(
     refresh_market_summary(wh, sorted(set(ride_dates) | set(repair_dates)))
     touched = sorted(set(ride_dates) | set(status_dates) | set(repair_dates))
     if score_anomalies and touched:
-        found = detect_from_warehouse(wh, touched[0], touched[-1]).filter(
+        inputs = detection_inputs(wh, touched[0], touched[-1])
+        found = detect_from_warehouse(wh, touched[0], touched[-1], inputs).filter(
             F.col("anomaly_date").isin(touched)
         )
         _, high = persist_new_anomalies(found, wh, run_time)

@@ -85,6 +85,21 @@ class Warehouse:
         df = self.spark.read.schema(schema).parquet(self.path(name))
         return df.select(*[f.name for f in TABLES[name][0].fields])
 
+    def read_dates(self, name: str, dates) -> DataFrame:
+        """Rows of some date partitions only; dates without a partition are
+        skipped. Lists just those partition folders."""
+        schema, part = TABLES[name]
+        base = self.path(name)
+        paths = [f"{base}/{part}={d.isoformat()}" for d in sorted(set(dates))]
+        paths = [p for p in paths if path_exists(self.spark, p)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        full = schema
+        if _is_fact(name):
+            full = T.StructType(schema.fields + [T.StructField("load_id", T.StringType())])
+        df = self.spark.read.schema(full).option("basePath", base).parquet(*paths)
+        return df.select(*[f.name for f in schema.fields])
+
     def read_or_empty(self, name: str) -> DataFrame:
         if self.exists(name):
             return self.read(name)
