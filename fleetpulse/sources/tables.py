@@ -8,7 +8,6 @@ job that reuses one many times can materialise it in a warehouse instead
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,28 +30,48 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 def read_source_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one input table from ``<folder>/<table>.parquet`` in its declared shape."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
-    return conform(df, table)
+    """Read one input table from ``<folder>/<table>.parquet`` in its declared shape.
+
+    The declared schema is given to the reader, so nothing is inferred and
+    no file footer is read before the query runs.
+    """
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    return conform(spark.read.schema(SOURCE_SCHEMAS[table]).parquet(path), table)
 
 
-@dataclass
 class FleetTables:
-    """The input tables of one fleet, plus marts derived from them on demand."""
-
-    markets: DataFrame
-    usd_rates: DataFrame
-    zones: DataFrame
-    scooters: DataFrame
-    riders: DataFrame
-    rides: DataFrame
-    scooter_status: DataFrame
-    maintenance: DataFrame
-    extra: dict = field(default_factory=dict)
+    """The input tables of one fleet, plus marts derived from them on demand.
+
+    Tables are read lazily on first use, so a query that needs two tables
+    plans two scans. DataFrames can also be passed in directly.
+    """
+
+    def __init__(self, spark: SparkSession | None = None, folder: str | None = None,
+                 **frames: DataFrame) -> None:
+        unknown = set(frames) - set(SOURCE_SCHEMAS)
+        if unknown:
+            raise TypeError(f"unknown tables {sorted(unknown)}")
+        self._spark, self._folder, self._frames = spark, folder, dict(frames)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FleetTables:
-        return cls(**{name: read_source_table(spark, folder, name) for name in SOURCE_SCHEMAS})
+        return cls(spark, folder)
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            if self._spark is None or self._folder is None:
+                raise KeyError(f"table {name} was not given")
+            self._frames[name] = read_source_table(self._spark, self._folder, name)
+        return self._frames[name]
+
+    markets = property(lambda self: self.table("markets"))
+    usd_rates = property(lambda self: self.table("usd_rates"))
+    zones = property(lambda self: self.table("zones"))
+    scooters = property(lambda self: self.table("scooters"))
+    riders = property(lambda self: self.table("riders"))
+    rides = property(lambda self: self.table("rides"))
+    scooter_status = property(lambda self: self.table("scooter_status"))
+    maintenance = property(lambda self: self.table("maintenance"))
 
     # Marts over all rows of the facts. Imported lazily to keep modules acyclic.
     @cached_property
