@@ -71,3 +71,15 @@ def week_start(col: Column | str) -> Column:
 def monday_on_or_before(value: DateLike) -> dt.date:
     d = as_date(value)
     return d - dt.timedelta(days=d.weekday())
+
+
+def utc_hour(col: Column | str) -> Column:
+    """Hour of day (0-23) of a timestamp in UTC, whatever the session time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.floor(F.pmod(F.unix_seconds(c), F.lit(86400)) / F.lit(3600)).cast("int")
+
+
+def utc_date(col: Column | str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / F.lit(86400)).cast("int"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.exprs import DateLike, lit_date, rnd
+from fleetpulse.functions.exprs import DateLike, lit_date, rnd, utc_hour
 from fleetpulse.sources.schemas import MONEY
 
 
@@ -61,7 +61,7 @@ def tag_demand_periods(rides: DataFrame, period_start: DateLike) -> DataFrame:
     ``period_week`` = floor(days since ``period_start`` / 7) + 1, so the first
     seven days are week 1 and earlier dates give week 0 or less.
     """
-    hour = F.hour("started_at")
+    hour = utc_hour("started_at")
     weight = (
         F.when(hour.isin(*PEAK_HOURS), F.lit(PEAK_WEIGHT))
         .when(hour.isin(*LUNCH_HOURS), F.lit(LUNCH_WEIGHT))

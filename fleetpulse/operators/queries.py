@@ -31,6 +31,7 @@ from fleetpulse.functions.exprs import (
     monday_on_or_before,
     rnd,
     safe_ratio,
+    utc_hour,
     week_start,
 )
 from fleetpulse.operators.marts import action_tier
@@ -210,7 +211,7 @@ def peak_hours(
     """Rides and revenue per city and UTC start hour."""
     per_hour = (
         rides.filter(_in_range("ride_date", date_from, date_to))
-        .groupBy("market_id", F.hour("started_at").alias("hour_of_day"))
+        .groupBy("market_id", utc_hour("started_at").alias("hour_of_day"))
         .agg(F.count(F.lit(1)).alias("ride_count"), money_sum("fare_usd").alias("_revenue"))
     )
     return (

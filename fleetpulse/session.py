@@ -47,8 +47,10 @@ def apply_session_defaults(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide scratch folder named by ``spark.checkpoint.dir``.
 
-    Raises ``RuntimeError`` when the session names none: a machine-local
-    temporary folder would not be visible to other executors.
+    In local mode without a setting, a temporary folder is created and made
+    the checkpoint folder. On a cluster without a setting ``RuntimeError``
+    is raised: a machine-local folder would not be visible to other
+    executors.
     """
     conf_value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not conf_value:
@@ -58,6 +60,13 @@ def shared_dir(spark: SparkSession) -> str:
             conf_value = None
     if not conf_value:
         conf_value = spark.sparkContext.getCheckpointDir()
+    if not conf_value and spark.sparkContext.master.startswith("local"):
+        # In local mode this machine is the whole cluster, so a temporary
+        # folder is shared by every executor; it becomes the checkpoint folder.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetpulse-"))
+        conf_value = spark.sparkContext.getCheckpointDir()
     if not conf_value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; fleetpulse writes its scratch "

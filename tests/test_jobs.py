@@ -228,3 +228,21 @@ def test_persist_skips_logged_rows_with_null_zones(spark, tables):
     assert first == found.count()
     assert detection.persist_anomalies(found, wh) == 0
     assert detection.persist_anomalies(found.limit(0), wh) == 0
+
+
+# --------------------------------------------------------------- catalogue
+
+
+def test_run_query_by_prefix_with_typed_parameters(spark, sf0001):
+    from fleetpulse.plans import catalog
+
+    by_prefix = catalog.run_query(spark, sf0001, "revenue_per", date_from="2024-03-01",
+                                  date_to=dt.date(2024, 3, 31))
+    direct = catalog.revenue_per_scooter(spark, sf0001, "2024-03-01", "2024-03-31")
+    same_rows(by_prefix, direct)
+    # "rebalancing_priorities" sorts before "rebalancing_priorities_all_cities".
+    assert catalog.run_query(spark, sf0001, "rebalancing_pri").columns[0] == "city"
+    with pytest.raises(TypeError):
+        catalog.run_query(spark, sf0001, "peak_hours", market_code="PT")
+    with pytest.raises(KeyError):
+        catalog.run_query(spark, sf0001, "no_such_query")
