@@ -41,11 +41,13 @@ def _warehouse(spark: SparkSession, warehouse_dir: str | None, purpose: str) ->
     return Warehouse(spark, warehouse_dir or fresh_dir(spark, purpose))
 
 
-def init_warehouse(spark: SparkSession, markets: DataFrame, wh: Warehouse) -> DataFrame:
-    """Create every missing table, empty, with its schema; seed the market
-    dimension from ``markets`` only when it is missing or empty. Returns the
-    market dimension."""
-    for name in TABLES:
+def init_warehouse(
+    spark: SparkSession, markets: DataFrame, wh: Warehouse, tables=tuple(TABLES)
+) -> DataFrame:
+    """Create every missing table (of ``tables``), empty, with its schema;
+    seed the market dimension from ``markets`` only when it is missing or
+    empty. Returns the market dimension."""
+    for name in tables:
         if name != "dim_market":
             wh.create_if_missing(name)
     if not wh.exists("dim_market") or wh.read("dim_market").isEmpty():
@@ -60,22 +62,19 @@ def load_dimensions(spark: SparkSession, raw_dir: str, wh: Warehouse) -> DataFra
     file with only a header empties its table. Returns ``table_name,
     row_count`` as held after the load.
     """
-    counts = []
+    rows = []
     for source in raw.RAW_DIMENSIONS:
         table = DIMENSION_OF_SOURCE[source]
         df = raw.read_raw_table(spark, raw_dir, source)
         if df is None:
             log.warning("no raw %s file in %s; %s keeps its rows", source, raw_dir, table)
             wh.create_if_missing(table)
+            rows.append((source, wh.read(table).count()))
         else:
-            wh.replace(df, table)
-        counts.append(wh.read(table).groupBy().count().select(
-            F.lit(source).alias("table_name"), F.col("count").alias("row_count")
-        ))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+            seen = Observation(f"loaded_{source}")
+            wh.replace(df.observe(seen, F.count(F.lit(1)).alias("rows")), table)
+            rows.append((source, int(seen.get["rows"])))
+    return spark.createDataFrame(rows, _COUNT_SCHEMA)
 
 
 def load_staging(spark: SparkSession, raw_dir: str, wh: Warehouse) -> DataFrame:
@@ -152,7 +151,8 @@ def run_full_etl(
             raise DataQualityError(f"quality checks failed, nothing published: {failures}")
     markets = raw.read_raw_table(spark, raw_dir, "markets")
     if markets is not None:
-        init_warehouse(spark, markets, wh)
+        # Every other table this run needs is written below in full.
+        init_warehouse(spark, markets, wh, tables=("anomaly_log",))
     load_dimensions(spark, raw_dir, wh)
     if checked is None:
         load_staging(spark, raw_dir, wh)
