@@ -648,3 +648,77 @@ def market_utilization_kpi(
         )
         .orderBy(F.col("avg_daily_revenue_usd").desc(), F.col("city").asc())
     )
+
+
+def zone_flow_matrix(
+    rides: DataFrame,
+    zones: DataFrame,
+    markets: DataFrame,
+    market_code: str,
+    date_from: DateLike,
+    date_to: DateLike,
+) -> DataFrame:
+    """Rides from each start zone to each end zone per Monday week, with the
+    share of the start zone's rides that week. Rides that ended outside any
+    zone keep a null end zone as their own destination.
+
+    Rides are reduced to (week, start, end) counts before anything else, so
+    the window that computes shares runs over at most zones x zones rows per
+    week.
+    """
+    flows = (
+        _rides_of_country(rides, markets, market_code)
+        .filter(_in_range("ride_date", date_from, date_to))
+        .groupBy(week_start("ride_date").alias("week_start"), "market_id", "start_zone_id", "end_zone_id")
+        .agg(F.count(F.lit(1)).alias("rides"))
+    )
+    per_start = Window.partitionBy("week_start", "start_zone_id")
+    names = zones.select("zone_id", "zone_name")
+    return (
+        flows.withColumn("share_of_start", F.col("rides") / F.sum("rides").over(per_start))
+        .join(markets.select("market_id", "city"), "market_id")
+        .join(names.withColumnRenamed("zone_id", "start_zone_id")
+              .withColumnRenamed("zone_name", "start_zone_name"), "start_zone_id")
+        .join(names.withColumnRenamed("zone_id", "end_zone_id")
+              .withColumnRenamed("zone_name", "end_zone_name"), "end_zone_id", "left")
+        .select("week_start", "city", "start_zone_name", "end_zone_name", "rides",
+                rnd("share_of_start", 4).alias("share_of_start"))
+        .orderBy("week_start", "start_zone_name", F.col("rides").desc(),
+                 F.col("end_zone_name").asc_nulls_last())
+    )
+
+
+def repair_turnaround(
+    maintenance: DataFrame,
+    markets: DataFrame,
+    date_from: DateLike,
+    date_to: DateLike,
+    market_code: str,
+    accuracy: int = 10000,
+) -> DataFrame:
+    """Hours from repair start to end per city and issue type: closed repairs,
+    their mean and 90th percentile, and the repairs still open.
+
+    The percentile is approximate (a bounded sketch per group, relative rank
+    error about 1 / ``accuracy``), so a group's memory does not grow with its
+    number of repairs; the mean is exact.
+    """
+    hours = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(3.6e9)
+    per_issue = (
+        maintenance.filter(_in_range("event_date", date_from, date_to))
+        .join(markets_of_country(markets, market_code), "market_id", "left_semi")
+        .withColumn("_hours", hours)
+        .groupBy("market_id", "issue_type")
+        .agg(
+            F.count("_hours").alias("closed_repairs"),
+            F.count_if(F.col("ended_at").isNull()).alias("open_repairs"),
+            F.avg("_hours").alias("_mean"),
+            F.percentile_approx("_hours", 0.9, accuracy).alias("_p90"),
+        )
+    )
+    return (
+        per_issue.join(markets.select("market_id", "city"), "market_id")
+        .select("city", "issue_type", "closed_repairs", "open_repairs",
+                rnd("_mean", 2).alias("mean_hours"), rnd("_p90", 2).alias("p90_hours"))
+        .orderBy(F.col("mean_hours").desc_nulls_last(), "city", "issue_type")
+    )

@@ -508,6 +508,38 @@ ORDER BY avg_daily_revenue_usd DESC, city
 """
 
 
+def zone_flow_matrix(
+    spark: SparkSession, source_dir: str, market_code: str = MARKET_CODE,
+    date_from: DateLike = RANGE_FROM, date_to: DateLike = RANGE_TO,
+) -> DataFrame:
+    t = _t(spark, source_dir)
+    return Q.zone_flow_matrix(t.rides, t.zones, t.markets, market_code, date_from, date_to)
+
+
+ZONE_FLOW_MATRIX_SQL = f"""
+WITH f AS (
+  SELECT CAST(date_trunc('week', r.ride_date) AS DATE) AS week_start, r.market_id,
+         r.start_zone_id, r.end_zone_id, count(*) AS rides
+  FROM rides r JOIN markets m ON m.market_id = r.market_id
+  WHERE m.country_code = '{MARKET_CODE}' AND {_between("r.ride_date", RANGE_FROM, RANGE_TO)}
+  GROUP BY ALL)
+SELECT f.week_start, m.city, s.zone_name AS start_zone_name, e.zone_name AS end_zone_name, f.rides,
+       {_r("CAST(f.rides AS DOUBLE) / sum(f.rides) OVER (PARTITION BY f.week_start, f.start_zone_id)", 4)}
+         AS share_of_start
+FROM f JOIN markets m ON m.market_id = f.market_id
+JOIN zones s ON s.zone_id = f.start_zone_id LEFT JOIN zones e ON e.zone_id = f.end_zone_id
+ORDER BY week_start, start_zone_name, rides DESC, end_zone_name NULLS LAST
+"""
+
+
+def repair_turnaround(
+    spark: SparkSession, source_dir: str, date_from: DateLike = RANGE_FROM,
+    date_to: DateLike = RANGE_TO, market_code: str = MARKET_CODE,
+) -> DataFrame:
+    t = _t(spark, source_dir)
+    return Q.repair_turnaround(t.maintenance, t.markets, date_from, date_to, market_code)
+
+
 # ------------------------------------------------------ anomaly detection
 
 
