@@ -933,3 +933,21 @@ def run_catalog_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_query(
         spark, source_dir, "revenue_per", date_from="2024-03-01", date_to="2024-03-31"
     )
+
+
+def run_sql(spark: SparkSession, source_dir: str, text: str, **args) -> DataFrame:
+    """Run a user's SQL over the fleet tables and the three marts.
+
+    The tables are registered as temporary views under their names
+    (``rides``, ``markets``, ..., ``daily_zone_kpi``, ``fleet_idle_hours``,
+    ``market_daily_summary``); parameters are bound as named literals
+    (``:name`` markers), never pasted into the text.
+    """
+    t = _t(spark, source_dir)
+    for name in ("markets", "usd_rates", "zones", "scooters", "riders", "rides",
+                 "scooter_status", "maintenance"):
+        t.table(name).createOrReplaceTempView(name)
+    t.daily_zone_kpi.createOrReplaceTempView("daily_zone_kpi")
+    t.fleet_idle_hours.createOrReplaceTempView("fleet_idle_hours")
+    t.market_daily_summary.createOrReplaceTempView("market_daily_summary")
+    return spark.sql(text, args=args or None)

@@ -246,3 +246,17 @@ def test_run_query_by_prefix_with_typed_parameters(spark, sf0001):
         catalog.run_query(spark, sf0001, "peak_hours", market_code="PT")
     with pytest.raises(KeyError):
         catalog.run_query(spark, sf0001, "no_such_query")
+
+
+def test_user_sql_binds_named_parameters(spark, sf0001, tables):
+    from fleetpulse.plans import catalog
+
+    df = catalog.run_sql(
+        spark, sf0001,
+        "SELECT market_id, sum(ride_count) AS rides FROM daily_zone_kpi "
+        "WHERE kpi_date BETWEEN :lo AND :hi GROUP BY market_id",
+        lo=dt.date(2024, 2, 1), hi=dt.date(2024, 2, 29),
+    )
+    want = (tables.rides.filter(F.col("ride_date").between(F.lit(dt.date(2024, 2, 1)), F.lit(dt.date(2024, 2, 29))))
+            .groupBy("market_id").agg(F.count(F.lit(1)).alias("rides")))
+    same_rows(df, want)
