@@ -217,7 +217,7 @@ def export_table_csv(
     return raw.read_exported_csv(spark, path)
 
 
-# Reference statements (DuckDB, over the raw tables registered under their
+# Cross-check statements (DuckDB, over the raw tables registered under their
 # names) for what the jobs above return when run on a folder of raw files.
 
 VALIDATE_RAW_FILES_SQL = """

@@ -88,5 +88,5 @@ FROM r WHERE rk <= 20
 """
 
 
-# Reference statement (DuckDB) for the rebalancing rows of the default run.
+# Cross-check statement (DuckDB) for the rebalancing rows of the default run.
 WEEKLY_MARKET_REPORT_SQL = _weekly_sheets_sql()
