@@ -640,12 +640,12 @@ def _drop_sql(anomaly_type: str, metric: str, what: str) -> str:
 SELECT b.d AS anomaly_date, b.market_id, CAST(NULL AS INTEGER) AS zone_id,
        '{anomaly_type}' AS anomaly_type, '{metric}' AS metric_name, b.v AS metric_value,
        b.mean AS baseline_value, {_r(z, 3)} AS z_score,
-       CASE WHEN {z} <= -3 THEN 'high' ELSE 'medium' END AS severity,
+       CASE WHEN {z} <= -2.999999999 THEN 'high' ELSE 'medium' END AS severity,
        printf('%s: {what} %.2f vs %d-day mean %.2f (z=%.2f)', m.city, {_r("b.v", 2)}, 14,
               {_r("b.mean", 2)}, {_r(z, 2)}) AS details
 FROM ({_baseline_sql("s", ["market_id"], "summary_date", metric)}) b
 LEFT JOIN markets m ON m.market_id = b.market_id
-WHERE {z} <= -2"""
+WHERE {z} <= -1.999999999"""
 
 
 _SUMMARY_CTE = f"WITH s AS ({M.MARKET_DAILY_SUMMARY_SQL})"
@@ -658,12 +658,12 @@ _IDLE_BODY = f"""
 SELECT b.d AS anomaly_date, b.market_id, b.zone_id, 'idle_fleet' AS anomaly_type,
        'idle_hours_pct' AS metric_name, b.v AS metric_value, b.mean AS baseline_value,
        {_r(_z(), 3)} AS z_score,
-       CASE WHEN {_z()} >= 3 THEN 'high' ELSE 'medium' END AS severity,
+       CASE WHEN {_z()} >= 2.999999999 THEN 'high' ELSE 'medium' END AS severity,
        printf('%s / %s: idle share %.1f%% (+%.1f pp over %d-day mean)', m.city, z.zone_name,
               {_r("b.v * 100", 1)}, {_r("(b.v - b.mean) * 100", 1)}, 14) AS details
 FROM ({_baseline_sql("f", ["market_id", "zone_id"], "snapshot_date", "idle_hours_pct")}) b
 LEFT JOIN markets m ON m.market_id = b.market_id LEFT JOIN zones z ON z.zone_id = b.zone_id
-WHERE b.sd > 0 AND {_z()} >= 2"""
+WHERE b.sd > 0 AND {_z()} >= 1.999999999"""
 IDLE_FLEET_ANOMALIES_SQL = f"WITH f AS ({M.FLEET_IDLE_HOURS_SQL})" + _IDLE_BODY
 
 _REPAIR_CTE = """WITH c AS (SELECT market_id, event_date, count(*) AS maintenance_events
@@ -672,12 +672,12 @@ _SPIKE_BODY = f"""
 SELECT b.d AS anomaly_date, b.market_id, CAST(NULL AS INTEGER) AS zone_id,
        'maintenance_spike' AS anomaly_type, 'maintenance_events' AS metric_name,
        b.v AS metric_value, b.mean AS baseline_value, {_r(_z(), 3)} AS z_score,
-       CASE WHEN {_z()} >= 3 THEN 'high' ELSE 'medium' END AS severity,
+       CASE WHEN {_z()} >= 2.999999999 THEN 'high' ELSE 'medium' END AS severity,
        printf('%s: %d repairs vs %d-day mean %.1f', m.city, CAST(b.v AS BIGINT), 14,
               {_r("b.mean", 1)}) AS details
 FROM ({_baseline_sql("c", ["market_id"], "event_date", "maintenance_events")}) b
 LEFT JOIN markets m ON m.market_id = b.market_id
-WHERE b.sd > 0 AND {_z()} >= 2"""
+WHERE b.sd > 0 AND {_z()} >= 1.999999999"""
 MAINTENANCE_SPIKE_ANOMALIES_SQL = _REPAIR_CTE + _SPIKE_BODY
 
 DETECT_ANOMALIES_SQL = f"""
