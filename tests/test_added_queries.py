@@ -31,3 +31,13 @@ def test_repair_turnaround_matches_brute_force(spark, sf001, duck001):
             rank = int(np.ceil(0.9 * len(ordered)))
             near = ordered[max(rank - 2, 0): min(rank + 1, len(ordered))]
             assert any(abs(r.p90_hours - v) <= 0.005 + 1e-9 for v in near)
+
+
+def test_approx_daily_riders_within_five_percent(spark, sf001, duck001):
+    got = {(r.market_id, r.ride_date): r.approx_active_users
+           for r in catalog.approx_daily_active_users(spark, sf001).collect()}
+    exact = dict(((m, d), n) for m, d, n in duck001.execute(
+        "SELECT market_id, ride_date, count(DISTINCT user_id) FROM rides GROUP BY ALL").fetchall())
+    assert set(got) == set(exact)
+    for key, n in exact.items():
+        assert abs(got[key] - n) <= 0.05 * n
