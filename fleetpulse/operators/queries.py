@@ -80,16 +80,19 @@ def daily_active_users(
 
 
 def approx_daily_active_users(
-    rides: DataFrame, markets: DataFrame, relative_sd: float = 0.01
+    rides: DataFrame, markets: DataFrame, lg_config_k: int = 14
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct riders per market and day, all dates.
-
-    Each (market, day) keeps a fixed-size sketch instead of its rider set, so
-    memory per group stays constant however many riders a day has; repeats
-    and input order do not move the estimate.
+    """HyperLogLog sketch estimate of distinct riders per market and day.
+
+    Each (market, day) keeps a DataSketches HLL sketch of at most
+    2^lg_config_k registers instead of its rider set, so memory per group is
+    bounded however many riders a day has. Small sets stay in the sketch's
+    exact coupon list, large ones have a relative standard error of about
+    1.04 / 2^(lg_config_k / 2) (0.8% at the default 14). Repeats and input
+    order do not move the estimate, and partial sketches merge map-side.
     """
     per_day = rides.groupBy("market_id", "ride_date").agg(
-        F.approx_count_distinct("user_id", rsd=relative_sd).cast("double").alias(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double").alias(
             "approx_active_users"
         )
     )
