@@ -147,11 +147,12 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -
 
 def keep_good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass every rule, with their columns unchanged."""
-    names = [F.col(f"_d.`{c}`") for c in docs.columns]
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_d"))
-    measured = with_text_metrics(packed.withColumn("_text", F.col(f"_d.`{text}`")), "_text")
-    judged = measured.select("_d", "_m.*")
-    return judged.filter(compile_rules(BASE_RULES + RATIO_RULES)).select(*names)
+    judged = with_text_metrics(packed.withColumn("_text", F.col(f"_d.`{text}`")), "_text")
+    judged = judged.select("_d", "_m.*")
+    # A filter would be pushed below the measures, with all of them inlined into it.
+    kept = F.when(compile_rules(BASE_RULES + RATIO_RULES), F.array("_d"))
+    return judged.select(F.explode(kept).alias("_d")).select("_d.*")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
