@@ -29,7 +29,9 @@ def price_rides(rides: DataFrame, markets: DataFrame, usd_rates: DataFrame) -> D
     numerator = F.col("base_fare_local") * F.lit(60) + F.col("duration_sec").cast(
         "decimal(20,0)"
     ) * F.col("per_minute_local")
-    fare_local = F.bround(numerator / F.lit(60), 2).cast(MONEY)
+    fare_local = F.when(
+        F.col("usd_per_unit").isNotNull(), F.bround(numerator / F.lit(60), 2).cast(MONEY)
+    )
     priced = rides.select("ride_id", "market_id", "duration_sec").join(
         tariffs, "market_id", "left"
     )

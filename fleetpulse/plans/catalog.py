@@ -1,7 +1,8 @@
 """The query catalogue: every business query, mart and check as a function of
 ``(spark, source_dir, **params)``, plus ``run_query`` to pick one by name.
 
-``source_dir`` holds the fleet tables as ``<name>.parquet``. Parameters are
+``source_dir`` holds the fleet tables as ``<name>.parquet``; a ``FleetTables`` in its
+place, such as that of a warehouse with saved marts, works as well. Parameters are
 typed keyword arguments; their defaults are the catalogue's documented
 example parameters for the 2024-01-01..2024-03-31 history (February 2024,
 the ``PT`` country, target day 2024-03-13, report week ending 2024-03-31).
@@ -45,8 +46,8 @@ BENCHMARK_COUNTRIES = ("PT", "CO")
 TOP_K = 5
 
 
-def _t(spark: SparkSession, source_dir: str) -> FleetTables:
-    return FleetTables.load(spark, source_dir)
+def _t(spark: SparkSession, source_dir: str | FleetTables) -> FleetTables:
+    return source_dir if isinstance(source_dir, FleetTables) else FleetTables.load(spark, source_dir)
 
 
 def _r(expr: str, digits: int) -> str:

@@ -37,13 +37,17 @@ def write_weekly_report(
     heatmap = R.report_zone_heatmap(
         tables.daily_zone_kpi, tables.zones, tables.markets, heatmap_country, run, days
     )
-    R.zone_revenue_heat(heatmap).coalesce(1).write.mode("overwrite").parquet(
-        f"{week_dir}/zone_heatmap"
-    )
+    heat = R.report_heat_scale(heatmap, "revenue_usd")
+    heat.coalesce(1).write.mode("overwrite").parquet(f"{week_dir}/zone_heatmap")
     sheets = R.rebalancing_sheets(
         tables.rebalancing_score, tables.markets, list(countries), run - dt.timedelta(days=1), limit
     )
-    sheets.write.mode("overwrite").partitionBy("country_code").parquet(f"{week_dir}/rebalancing")
+    (
+        sheets.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("country_code")
+        .parquet(f"{week_dir}/rebalancing")
+    )
     return tables.markets.sparkSession.read.parquet(f"{week_dir}/rebalancing").select(
         "country_code", "zone_name", "zone_type", "center_lat", "center_lon", "idle_pct",
         "daily_rides", "rebalancing_score", "action",

@@ -28,18 +28,24 @@ RAW_DIMENSIONS = ("zones", "scooters", "riders")
 RAW_FORMATS = ("csv", "parquet")
 
 # Text options shared by the CSV reader and writer: RFC 4180 quoting (a quote
-# inside a field is doubled), UTF-8, multi-line fields, microsecond stamps.
+# inside a field is doubled), UTF-8, white space kept, microsecond stamps.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
 }
 
 
+# Tables with free text, whose fields can hold line breaks. Such files are read whole;
+# all others are split among tasks.
+FREE_TEXT_TABLES = ("maintenance",)
+
+
 class RawFileError(ValueError):
     """A raw file is missing or lacks required columns."""
 
@@ -145,7 +151,8 @@ def coerce_types(df: DataFrame, table: str) -> DataFrame:
 
 def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a raw CSV as text, bind columns by header name, then coerce types."""
-    text = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    reader = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
+    text = reader.option("multiLine", table in FREE_TEXT_TABLES).csv(path)
     return coerce_types(text, table)
 
 
@@ -172,5 +179,9 @@ def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read exported CSV back with every column as a string."""
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    """Read exported CSV back with every column as a string.
+
+    Text may hold line breaks. An empty field is null and ``""`` an empty text.
+    """
+    reader = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
+    return reader.option("multiLine", "true").option("nullValue", "\u0001").csv(path)

@@ -1,20 +1,24 @@
 """The fleet tables as one bundle, with the daily marts derived lazily.
 
 ``FleetTables.load(spark, folder)`` reads ``<folder>/<name>.parquet`` for the
-eight input tables. Marts are plain lazy DataFrames built from the facts; a
-job that reuses one many times can materialise it in a warehouse instead
-(see ``fleetpulse.sources.warehouse``).
+eight input tables and builds the marts from the facts on demand.
+``FleetTables.from_warehouse(wh)`` reads the tables and the saved marts of a
+warehouse, so queries on marts do not scan facts. A mart can also be passed in.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.sources.schemas import SOURCE_SCHEMAS
 
+if TYPE_CHECKING:
+    from fleetpulse.sources.warehouse import Warehouse
+
 
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Select a table's declared columns by name and cast them to their types."""
@@ -39,6 +43,9 @@ def read_source_table(spark: SparkSession, folder: str, table: str) -> DataFrame
     return conform(spark.read.schema(SOURCE_SCHEMAS[table]).parquet(path), table)
 
 
+MART_NAMES = ("daily_zone_kpi", "fleet_idle_hours", "market_daily_summary")
+
+
 class FleetTables:
     """The input tables of one fleet, plus marts derived from them on demand.
 
@@ -48,7 +55,7 @@ class FleetTables:
 
     def __init__(self, spark: SparkSession | None = None, folder: str | None = None,
                  **frames: DataFrame) -> None:
-        unknown = set(frames) - set(SOURCE_SCHEMAS)
+        unknown = set(frames) - set(SOURCE_SCHEMAS) - set(MART_NAMES)
         if unknown:
             raise TypeError(f"unknown tables {sorted(unknown)}")
         self._spark, self._folder, self._frames = spark, folder, dict(frames)
@@ -57,6 +64,14 @@ class FleetTables:
     def load(cls, spark: SparkSession, folder: str) -> FleetTables:
         return cls(spark, folder)
 
+    @classmethod
+    def from_warehouse(cls, wh: Warehouse) -> FleetTables:
+        """The tables that a warehouse holds, its saved marts included."""
+        from fleetpulse.sources.warehouse import DIMENSION_OF_SOURCE, FACT_OF_SOURCE
+
+        names = {**DIMENSION_OF_SOURCE, **FACT_OF_SOURCE, **{m: f"mv_{m}" for m in MART_NAMES}}
+        return cls(wh.spark, **{k: wh.read(v) for k, v in names.items() if wh.exists(v)})
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self._spark is None or self._folder is None:
@@ -73,21 +88,27 @@ class FleetTables:
     scooter_status = property(lambda self: self.table("scooter_status"))
     maintenance = property(lambda self: self.table("maintenance"))
 
-    # Marts over all rows of the facts. Imported lazily to keep modules acyclic.
+    # Marts: as given, or over all rows of the facts. Imported lazily to keep modules acyclic.
     @cached_property
     def daily_zone_kpi(self) -> DataFrame:
+        if "daily_zone_kpi" in self._frames:
+            return self._frames["daily_zone_kpi"]
         from fleetpulse.operators.marts import daily_zone_kpi
 
         return daily_zone_kpi(self.rides)
 
     @cached_property
     def fleet_idle_hours(self) -> DataFrame:
+        if "fleet_idle_hours" in self._frames:
+            return self._frames["fleet_idle_hours"]
         from fleetpulse.operators.marts import fleet_idle_hours
 
         return fleet_idle_hours(self.scooter_status)
 
     @cached_property
     def market_daily_summary(self) -> DataFrame:
+        if "market_daily_summary" in self._frames:
+            return self._frames["market_daily_summary"]
         from fleetpulse.operators.marts import market_daily_summary
 
         return market_daily_summary(self.rides, self.maintenance)

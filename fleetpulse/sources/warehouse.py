@@ -131,14 +131,15 @@ class Warehouse:
             out = _fact_layout(out.withColumn("load_id", F.lit(FULL_LOAD_ID)), part)
         elif part:
             out = out.repartition(part).sortWithinPartitions(part, "market_id")
-        writer = out.write.mode("overwrite")
+        writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if part:
             writer = writer.partitionBy(*self._partitions(name))
         writer.parquet(self.path(name))
 
     def write_load(self, df: DataFrame, name: str, load_id: str) -> None:
-        """Write one incremental load of a fact, replacing any earlier write of
-        the same load id (so a replayed drop is harmless).
+        """Write one incremental load of a fact. On the dates it holds, it replaces
+        an earlier write of the same load id, so a replayed drop is harmless. A
+        correction that empties a date must be a full refresh of the fact.
 
         A drop is written without a shuffle: each task writes the few dates it
         holds (the arrival day plus late rows), sorted by date and market.

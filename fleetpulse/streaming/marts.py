@@ -19,22 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.operators import marts as M
-from fleetpulse.plans.incremental import batch_dates, rows_on_dates
+from fleetpulse.plans.incremental import (
+    batch_dates,
+    refresh_idle_hours,
+    refresh_zone_kpi,
+    rows_on_dates,
+)
 from fleetpulse.sources.schemas import MAINTENANCE
 from fleetpulse.sources.warehouse import FACT_OF_SOURCE, Warehouse
 from fleetpulse.streaming.ingest import landing_stream
 
 
-def _zone_kpi(wh: Warehouse, dates: list) -> None:
-    wh.overwrite_dates(M.daily_zone_kpi(rows_on_dates(wh, "rides", dates)), "mv_daily_zone_kpi")
-
-
-def _idle_hours(wh: Warehouse, dates: list) -> None:
-    wh.overwrite_dates(
-        M.fleet_idle_hours(rows_on_dates(wh, "scooter_status", dates)), "mv_fleet_idle_hours"
-    )
-
-
 def _ride_summary(wh: Warehouse, dates: list) -> None:
     """Ride columns of the market mart; repair columns stay 0 until the batch
     refresh rebuilds the mart."""
@@ -43,14 +38,14 @@ def _ride_summary(wh: Warehouse, dates: list) -> None:
     wh.overwrite_dates(summary, "mv_market_daily_summary")
 
 
-MART_REFRESH: dict[str, tuple[str, Callable[[Warehouse, list], None]]] = {
-    "mv_daily_zone_kpi": ("rides", _zone_kpi),
-    "mv_fleet_idle_hours": ("scooter_status", _idle_hours),
-    "mv_market_daily_summary": ("rides", _ride_summary),
+# The marts that a batch of each source changes.
+REFRESH_OF_SOURCE: dict[str, tuple[Callable[[Warehouse, list], None], ...]] = {
+    "rides": (refresh_zone_kpi, _ride_summary),
+    "scooter_status": (refresh_idle_hours,),
 }
 
 
-def _batch_handler(warehouse_dir: str, source: str, refresh) -> Callable[[DataFrame, int], None]:
+def _batch_handler(warehouse_dir: str, source: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         wh = Warehouse(batch.sparkSession, warehouse_dir)
         load_id = f"stream-{batch_id:09d}"
@@ -59,28 +54,31 @@ def _batch_handler(warehouse_dir: str, source: str, refresh) -> Callable[[DataFr
         dates = batch_dates({source: batch})[source]
         batch.unpersist()
         if dates:
-            refresh(wh, dates)
+            for refresh in REFRESH_OF_SOURCE[source]:
+                refresh(wh, dates)
 
     return handle
 
 
-def start_mart_stream(
+def stream_checkpoint(warehouse_dir: str, source: str) -> str:
+    """Where the stream into a fact keeps its progress: in the warehouse itself,
+    so that a fact has one stream, whichever of its marts is asked for."""
+    return f"{warehouse_dir.rstrip('/')}/_streams/{source}"
+
+
+def start_fact_stream(
     spark: SparkSession,
-    mart: str,
+    source: str,
     landing_dir: str,
     warehouse_dir: str,
-    checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
-    """Start keeping ``mart`` current from the records arriving in ``landing_dir``."""
-    source, refresh = MART_REFRESH[mart]
+    """Start landing the records of ``source`` and keeping all its marts current."""
     stream = landing_stream(spark, source, landing_dir, max_files_per_trigger)
-    writer = (
-        stream.writeStream.foreachBatch(_batch_handler(warehouse_dir, source, refresh))
-        .option("checkpointLocation", checkpoint_dir)
-        .queryName(f"{mart}_{abs(hash(warehouse_dir)) % 10**8}")
+    writer = stream.writeStream.foreachBatch(_batch_handler(warehouse_dir, source)).option(
+        "checkpointLocation", stream_checkpoint(warehouse_dir, source)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time
@@ -88,36 +86,36 @@ def start_mart_stream(
     return writer.start()
 
 
-def refresh_available(
-    spark: SparkSession,
-    mart: str,
-    landing_dir: str,
-    warehouse_dir: str,
-    checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Process everything that has arrived, wait, and return the mart."""
-    query = start_mart_stream(
-        spark, mart, landing_dir, warehouse_dir, checkpoint_dir, max_files_per_trigger
-    )
+def _mart_after_arrivals(spark, mart, source, landing_dir, warehouse_dir, max_files_per_trigger):
+    query = start_fact_stream(spark, source, landing_dir, warehouse_dir, max_files_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return Warehouse(spark, warehouse_dir).read(mart)
 
 
-def stream_daily_zone_kpi(spark, landing_dir, warehouse_dir, checkpoint_dir, **kw) -> DataFrame:
-    """Keep the daily zone ride mart current; returns it after the arrivals."""
-    return refresh_available(spark, "mv_daily_zone_kpi", landing_dir, warehouse_dir, checkpoint_dir, **kw)
+def stream_daily_zone_kpi(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Process all rides that have arrived and return the daily zone ride mart."""
+    return _mart_after_arrivals(
+        spark, "mv_daily_zone_kpi", "rides", landing_dir, warehouse_dir, max_files_per_trigger
+    )
 
 
-def stream_fleet_idle_hours(spark, landing_dir, warehouse_dir, checkpoint_dir, **kw) -> DataFrame:
-    """Keep the daily idle-fleet mart current; returns it after the arrivals."""
-    return refresh_available(spark, "mv_fleet_idle_hours", landing_dir, warehouse_dir, checkpoint_dir, **kw)
+def stream_fleet_idle_hours(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Process all snapshots that have arrived and return the daily idle-fleet mart."""
+    return _mart_after_arrivals(
+        spark, "mv_fleet_idle_hours", "scooter_status", landing_dir, warehouse_dir, max_files_per_trigger
+    )
 
 
-def stream_market_daily_summary(spark, landing_dir, warehouse_dir, checkpoint_dir, **kw) -> DataFrame:
-    """Keep the ride columns of the market mart current; returns it."""
-    return refresh_available(
-        spark, "mv_market_daily_summary", landing_dir, warehouse_dir, checkpoint_dir, **kw
+def stream_market_daily_summary(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Process all rides that have arrived and return the daily market mart."""
+    return _mart_after_arrivals(
+        spark, "mv_market_daily_summary", "rides", landing_dir, warehouse_dir, max_files_per_trigger
     )

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetpulse.operators import anomalies as A
 from fleetpulse.operators import marts as M
 from fleetpulse.operators.quality import DataQualityError
-from fleetpulse.plans import detection, etl, incremental
+from fleetpulse.plans import catalog, detection, etl, incremental, weekly
 from fleetpulse.sources import raw
 from fleetpulse.sources.schemas import SCOOTER_STATUS
 from fleetpulse.sources.tables import FleetTables, read_source_table
@@ -186,11 +187,21 @@ def test_stream_mart_counts_a_rider_once_across_batches(spark, tables):
     root = scratch()
     _landing(tables.rides, f"{root}/in", dt.date(2000, 1, 1), dt.date(2024, 2, 1))
     _landing(tables.rides, f"{root}/in", dt.date(2024, 2, 1), dt.date(2100, 1, 1))
-    out = stream_marts.stream_daily_zone_kpi(spark, f"{root}/in/*", f"{root}/wh", f"{root}/ck",
-                                             max_files_per_trigger=1)
+    out = stream_marts.stream_daily_zone_kpi(spark, f"{root}/in/*", f"{root}/wh", 1)
     same_rows(out, M.daily_zone_kpi(tables.rides))
-    summary = stream_marts.stream_market_daily_summary(spark, f"{root}/in/*", f"{root}/wh2", f"{root}/ck2")
+    # The other ride mart of the same warehouse shares the stream, whatever its batch size.
+    summary = stream_marts.stream_market_daily_summary(spark, f"{root}/in/*", f"{root}/wh", 2)
     assert summary.filter(F.col("maintenance_events") != 0).isEmpty()
+    batch = tables.market_daily_summary.select("summary_date", "market_id", "total_rides", "active_users")
+    same_rows(summary.select(batch.columns), batch)
+    assert Warehouse(spark, f"{root}/wh").read("fact_rides").count() == tables.rides.count()
+
+
+def test_idle_stream_equals_batch(spark, tables):
+    root = scratch()
+    _landing(tables.scooter_status, f"{root}/in", dt.date(2000, 1, 1), dt.date(2100, 1, 1))
+    out = stream_marts.stream_fleet_idle_hours(spark, f"{root}/in/*", f"{root}/wh")
+    same_rows(out, tables.fleet_idle_hours)
 
 
 # ------------------------------------------------------------- anomaly log
@@ -260,3 +271,58 @@ def test_user_sql_binds_named_parameters(spark, sf0001, tables):
     want = (tables.rides.filter(F.col("ride_date").between(F.lit(dt.date(2024, 2, 1)), F.lit(dt.date(2024, 2, 29))))
             .groupBy("market_id").agg(F.count(F.lit(1)).alias("rides")))
     same_rows(df, want)
+
+
+# ------------------------------------------------- saved marts and exports
+
+
+def test_saved_marts_are_read_not_rebuilt(spark, sf0001, tables):
+    wh = Warehouse(spark, scratch())
+    for name in ("daily_zone_kpi", "market_daily_summary"):
+        wh.replace(getattr(tables, name), f"mv_{name}")
+    wh.replace(tables.markets, "dim_market")
+    saved = FleetTables.from_warehouse(wh)
+    for query in (catalog.utilization_by_market, catalog.market_utilization_kpi, catalog.report_market_summary):
+        got = query(spark, saved)
+        assert "fact_rides" not in got._jdf.queryExecution().toString()
+        same_rows(got, query(spark, sf0001))
+
+
+def test_detection_leaves_existing_marts_alone(spark, sf0001, tables):
+    wh = Warehouse(spark, scratch())
+    early = tables.market_daily_summary.filter("summary_date < '2024-02-01'")
+    wh.replace(early, "mv_market_daily_summary")
+    detection.anomaly_detection_run(spark, sf0001, wh.root, "2024-03-01", "2024-03-15")
+    same_rows(wh.read("mv_market_daily_summary"), early)
+
+
+def test_detection_time_does_not_depend_on_the_local_zone(spark, tables, monkeypatch):
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        wh = Warehouse(spark, scratch())
+        found = A.detect_anomalies(tables.market_daily_summary, tables.fleet_idle_hours, tables.maintenance,
+                                   tables.markets, tables.zones, "2024-03-01", "2024-03-31")
+        before = time.time()
+        detection.persist_anomalies(found, wh)
+        stamp = wh.read("anomaly_log").agg(F.unix_seconds(F.max("detected_at"))).first()[0]
+        assert before - 2 <= stamp <= time.time() + 2
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_exported_text_reads_back_unchanged(spark):
+    values = [" a ", "", None, 'say "x", y', "two\nlines", "é"]
+    df = spark.createDataFrame(list(enumerate(values)), "id int, t string")
+    path = scratch()
+    raw.export_csv(df, path)
+    back = {int(r.id): r.t for r in raw.read_exported_csv(spark, path).collect()}
+    assert back == dict(enumerate(values))
+
+
+def test_weekly_heat_table_keeps_all_columns(spark, tables):
+    out = scratch()
+    weekly.write_weekly_report(tables, out, "2024-04-01")
+    heat = spark.read.parquet(f"{out}/week=2024-04-01/zone_heatmap")
+    assert heat.columns == ["zone_name", "zone_type", "rides", "revenue_usd", "utilization", "heat"]

@@ -278,6 +278,8 @@ def test_price_rides_example(spark, markets):
     assert out["r1"].fare_local == Decimal("3.0000") and out["r1"].fare_usd == Decimal("3.2525")
     assert out["r2"].fare_local == Decimal("4.5200")  # 4.525 exactly, half to even
     assert out["r3"].fare_local is None and out["r3"].fare_usd is None
+    unrated = E.price_rides(rides_df(spark, rows[:1]), markets, rates.filter("currency = 'COP'")).first()
+    assert unrated.fare_local is None and unrated.fare_usd is None
 
 
 def test_pseudonym_is_sha256_prefix(spark):
