@@ -24,6 +24,7 @@ from fleetpulse.functions.exprs import DateLike
 from fleetpulse.operators import anomalies as A
 from fleetpulse.operators import enrich as E
 from fleetpulse.operators import marts as M
+from fleetpulse.operators import planning as P
 from fleetpulse.operators import quality as D
 from fleetpulse.operators import queries as Q
 from fleetpulse.operators import reports as R
@@ -42,6 +43,7 @@ REPORT_AS_OF = dt.date(2024, 3, 31)
 SCORING_FROM = dt.date(2024, 1, 15)
 SCORING_TO = dt.date(2024, 3, 31)
 PERIOD_START = dt.date(2024, 1, 1)
+FORECAST_AFTER = dt.date(2024, 3, 24)
 BENCHMARK_COUNTRIES = ("PT", "CO")
 TOP_K = 5
 
@@ -541,6 +543,76 @@ def repair_turnaround(
     return Q.repair_turnaround(t.maintenance, t.markets, date_from, date_to, market_code)
 
 
+# ---------------------------------------------------- operations planning
+
+
+def battery_health_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return P.battery_health_by_model(t.scooter_status, t.scooters)
+
+
+BATTERY_HEALTH_BY_MODEL_SQL = """
+SELECT c.model, CAST(date_trunc('week', s.snapshot_date) AS DATE) AS week_start,
+       count(s.battery_pct) AS readings, CAST(avg(s.battery_pct) AS DOUBLE) AS avg_battery_pct,
+       count(*) FILTER (WHERE s.battery_pct < 20) / CAST(nullif(count(s.battery_pct), 0) AS DOUBLE)
+         AS low_battery_share
+FROM scooter_status s JOIN scooters c ON c.scooter_id = s.scooter_id
+GROUP BY 1, 2
+"""
+
+
+def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return P.late_arrival_profile(t.rides, t.scooter_status)
+
+
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH a AS (
+  SELECT 'rides' AS table_name, market_id, ride_date AS d, ingested_at FROM rides UNION ALL
+  SELECT 'scooter_status', market_id, snapshot_date, ingested_at FROM scooter_status),
+l AS (SELECT *, date_diff('day', d, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE)) AS late FROM a)
+SELECT table_name, market_id, count(*) AS records,
+       avg(CAST(late = 1 AS INTEGER)) AS share_1_day,
+       avg(CAST(late BETWEEN 2 AND 3 AS INTEGER)) AS share_2_3_days,
+       avg(CAST(late BETWEEN 4 AND 7 AS INTEGER)) AS share_4_7_days,
+       avg(CAST(late >= 8 AS INTEGER)) AS share_8_plus_days
+FROM l GROUP BY ALL
+"""
+
+
+def rider_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return P.rider_cohort_retention(t.rides, t.markets)
+
+
+RIDER_COHORT_RETENTION_SQL = """
+WITH w AS (
+  SELECT DISTINCT market_id, user_id, CAST(date_trunc('week', ride_date) AS DATE) AS week
+  FROM rides WHERE user_id IS NOT NULL),
+c AS (SELECT market_id, user_id, min(week) AS cohort_week FROM w GROUP BY ALL),
+n AS (SELECT market_id, cohort_week, count(*) AS cohort_riders FROM c GROUP BY ALL),
+a AS (SELECT market_id, cohort_week, week, count(*) AS active_riders
+      FROM w JOIN c USING (market_id, user_id) GROUP BY ALL)
+SELECT n.market_id, m.city, n.cohort_week,
+       CAST(date_diff('day', n.cohort_week, a.week) // 7 AS INTEGER) AS weeks_since_first,
+       n.cohort_riders, a.active_riders,
+       a.active_riders / CAST(n.cohort_riders AS DOUBLE) AS retention
+FROM a JOIN n USING (market_id, cohort_week) JOIN markets m ON m.market_id = n.market_id
+"""
+
+
+def rebalancing_move_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return P.rebalancing_move_plan(t.rides, t.scooter_status)
+
+
+def zone_demand_forecast(
+    spark: SparkSession, source_dir: str, last_day: DateLike = FORECAST_AFTER, days: int = 7
+) -> DataFrame:
+    t = _t(spark, source_dir)
+    return P.zone_demand_forecast(t.rides, t.zones, last_day, days)
+
+
 # ------------------------------------------------------ anomaly detection
 
 
