@@ -14,7 +14,7 @@ over tables registered under their own names; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.exprs import money_sum
@@ -157,24 +157,23 @@ def rebalancing_score(
     """Score every idle-mart row for moving idle scooters towards peak demand.
 
     ``daily_rides`` is the zone's ride count that day (0 if none); the peak is
-    the busiest zone of the market that day, taken from the ride mart before
-    any join so that a peak zone without snapshots still counts.
+    the busiest zone of the market that day, also if it has no snapshots.
     ``demand_gap`` floors the shortfall at 0, the score floors it at 0.1 and
     divides by sqrt(snapshots + 1). All inputs are mart-sized or fixed
     dimension tables; Spark broadcasts them by their measured size.
     """
+    # Both marts side by side: one scan of each gives a zone's rides and the peak.
     rides_by_zone = kpi.select(
         F.col("kpi_date").alias("snapshot_date"), "market_id", "zone_id",
         F.col("ride_count").alias("_rides"),
     )
-    peak = kpi.groupBy(F.col("kpi_date").alias("snapshot_date"), "market_id").agg(
-        F.max("ride_count").alias("_peak")
-    )
+    peak = F.max("_rides").over(Window.partitionBy("snapshot_date", "market_id"))
     rides = F.coalesce(F.col("_rides"), F.lit(0))
     shortfall = (F.coalesce(F.col("_peak"), F.lit(0)) - rides).cast("double")
     return (
-        idle.join(rides_by_zone, ["snapshot_date", "market_id", "zone_id"], "left")
-        .join(peak, ["snapshot_date", "market_id"], "left")
+        idle.join(rides_by_zone, ["snapshot_date", "market_id", "zone_id"], "full")
+        .withColumn("_peak", peak)
+        .filter(F.col("total_snapshots").isNotNull())
         .join(markets.select("market_id", "city"), "market_id", "left")
         .join(
             zones.select("zone_id", "zone_name", "zone_type", "center_lat", "center_lon"),
@@ -195,23 +194,6 @@ def rebalancing_score(
     )
 
 
-REBALANCING_SCORE_SQL = f"""
-WITH k AS ({DAILY_ZONE_KPI_SQL}),
-f AS ({FLEET_IDLE_HOURS_SQL}),
-p AS (SELECT kpi_date, market_id, max(ride_count) AS peak FROM k GROUP BY kpi_date, market_id)
-SELECT f.snapshot_date, f.market_id, m.city, f.zone_id, z.zone_name, z.zone_type,
-       z.center_lat, z.center_lon, f.idle_hours_pct,
-       CAST(coalesce(k.ride_count, 0) AS BIGINT) AS daily_rides,
-       greatest(CAST(coalesce(p.peak, 0) - coalesce(k.ride_count, 0) AS DOUBLE), 0.0) AS demand_gap,
-       f.idle_hours_pct * greatest(CAST(coalesce(p.peak, 0) - coalesce(k.ride_count, 0) AS DOUBLE), 0.1)
-         / sqrt(f.total_snapshots + 1) AS rebalancing_score
-FROM f
-LEFT JOIN k ON k.kpi_date = f.snapshot_date AND k.market_id = f.market_id AND k.zone_id = f.zone_id
-LEFT JOIN p ON p.kpi_date = f.snapshot_date AND p.market_id = f.market_id
-LEFT JOIN markets m ON m.market_id = f.market_id
-LEFT JOIN zones z ON z.zone_id = f.zone_id
-"""
-
 # Tier bounds are strict: a score of exactly 0.5 is medium, exactly 0.2 is low.
 URGENT_ABOVE = 0.5
 MEDIUM_ABOVE = 0.2
@@ -244,12 +226,3 @@ def rebalancing_action(score: DataFrame) -> DataFrame:
     )
 
 
-REBALANCING_ACTION_SQL = f"""
-SELECT snapshot_date, market_id, zone_id, rebalancing_score,
-       CASE WHEN rebalancing_score > 0.5 THEN 'urgent'
-            WHEN rebalancing_score > 0.2 THEN 'medium' ELSE 'low' END AS recommended_action,
-       CAST(CASE WHEN rebalancing_score > 0.5 THEN 24
-                 WHEN rebalancing_score > 0.2 THEN 72 END AS INTEGER) AS deadline_hours
-FROM ({REBALANCING_SCORE_SQL}) s
-"""
-

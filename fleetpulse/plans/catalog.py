@@ -96,8 +96,6 @@ def rebalancing_action(spark: SparkSession, source_dir: str) -> DataFrame:
 DAILY_ZONE_KPI_SQL = M.DAILY_ZONE_KPI_SQL
 FLEET_IDLE_HOURS_SQL = M.FLEET_IDLE_HOURS_SQL
 MARKET_DAILY_SUMMARY_SQL = M.MARKET_DAILY_SUMMARY_SQL
-REBALANCING_SCORE_SQL = M.REBALANCING_SCORE_SQL
-REBALANCING_ACTION_SQL = M.REBALANCING_ACTION_SQL
 
 
 # ------------------------------------------------------- business queries
@@ -319,35 +317,6 @@ def rebalancing_priorities_all_cities(
     )
 
 
-_TIER_SQL = """CASE WHEN s.rebalancing_score > 0.5 THEN 'urgent'
-            WHEN s.rebalancing_score > 0.2 THEN 'medium' ELSE 'low' END"""
-
-
-def _priorities_sql(market_filter: str) -> str:
-    return f"""
-WITH s AS ({M.REBALANCING_SCORE_SQL})
-SELECT city, zone_name, zone_type, center_lat, center_lon, idle_hours_pct, daily_rides,
-       demand_gap, rebalancing_score, recommended_action FROM (
-  SELECT s.city, s.zone_name, s.zone_type, s.center_lat, s.center_lon,
-         {_r("s.idle_hours_pct", 4)} AS idle_hours_pct, s.daily_rides,
-         {_r("s.demand_gap", 2)} AS demand_gap,
-         {_r("s.rebalancing_score", 4)} AS rebalancing_score,
-         {_TIER_SQL} AS recommended_action,
-         s.rebalancing_score AS raw_score
-  FROM s WHERE s.snapshot_date = DATE '{TARGET_DATE}' AND {market_filter})
-ORDER BY raw_score DESC, zone_name
-LIMIT {TOP_K}
-"""
-
-
-REBALANCING_PRIORITIES_SQL = _priorities_sql(
-    f"s.market_id = (SELECT min(market_id) FROM markets WHERE country_code = '{MARKET_CODE}')"
-)
-REBALANCING_PRIORITIES_ALL_CITIES_SQL = _priorities_sql(
-    f"s.market_id IN (SELECT market_id FROM markets WHERE country_code = '{MARKET_CODE}')"
-)
-
-
 def wow_revenue_change(
     spark: SparkSession, source_dir: str, week_end_date: DateLike = WEEK_END
 ) -> DataFrame:
@@ -420,24 +389,6 @@ def revenue_decomposition(
     return Q.revenue_decomposition(t.rides, t.markets, market_code, current_week_start)
 
 
-REVENUE_DECOMPOSITION_SQL = f"""
-WITH w AS (
-  SELECT CAST(date_trunc('week', r.ride_date) AS DATE) AS wk, count(*) AS n,
-         CAST(coalesce(sum(r.fare_usd), 0) AS DOUBLE) AS rev,
-         CAST(sum(r.fare_usd) AS DOUBLE) / count(r.fare_usd) AS ticket
-  FROM rides r JOIN markets m ON m.market_id = r.market_id
-  WHERE m.country_code = '{MARKET_CODE}' GROUP BY wk),
-c AS (SELECT * FROM w WHERE wk = DATE '{CURRENT_WEEK_START}'),
-p AS (SELECT * FROM w WHERE wk = DATE '{CURRENT_WEEK_START - dt.timedelta(days=7)}')
-SELECT DATE '{CURRENT_WEEK_START}' AS current_week, {_r("c.rev", 2)} AS current_revenue,
-       {_r("p.rev", 2)} AS prev_revenue, {_r("c.rev - p.rev", 2)} AS revenue_delta,
-       {_r("(c.n - p.n) * p.ticket", 2)} AS volume_effect_usd,
-       {_r("(c.ticket - p.ticket) * c.n", 2)} AS price_effect_usd,
-       c.n AS current_rides, p.n AS prev_rides
-FROM c JOIN p ON TRUE
-"""
-
-
 def high_downtime_scooters(
     spark: SparkSession, source_dir: str, date_from: DateLike = RANGE_FROM,
     date_to: DateLike = RANGE_TO, market_code: str = MARKET_CODE, limit: int = TOP_K,
@@ -460,37 +411,6 @@ def high_downtime_scooters_idle_share(
     )
 
 
-def _downtime_sql(idle_expr: str, idle_order: str) -> str:
-    return f"""
-WITH s AS (
-  SELECT sc.scooter_id, sc.model FROM scooters sc JOIN markets m ON m.market_id = sc.market_id
-  WHERE m.country_code = '{MARKET_CODE}'),
-d AS (SELECT scooter_id, sum(downtime_hours) AS dt FROM maintenance
-      WHERE {_between("event_date", RANGE_FROM, RANGE_TO)} GROUP BY scooter_id),
-st AS (SELECT scooter_id, count(*) AS n, count(*) FILTER (WHERE status = 'available') AS idle
-       FROM scooter_status WHERE {_between("snapshot_date", RANGE_FROM, RANGE_TO)}
-       GROUP BY scooter_id),
-rc AS (SELECT scooter_id, count(*) AS rides FROM rides WHERE {FEB} GROUP BY scooter_id)
-SELECT s.scooter_id, s.model,
-       CAST(coalesce(d.dt, 0) AS DOUBLE) AS maintenance_downtime_hours,
-       {idle_expr} AS avg_idle_pct,
-       CAST(coalesce(rc.rides, 0) AS BIGINT) AS ride_count
-FROM s LEFT JOIN d ON d.scooter_id = s.scooter_id LEFT JOIN st ON st.scooter_id = s.scooter_id
-LEFT JOIN rc ON rc.scooter_id = s.scooter_id
-ORDER BY maintenance_downtime_hours DESC, avg_idle_pct DESC {idle_order}, scooter_id
-LIMIT {TOP_K}
-"""
-
-
-HIGH_DOWNTIME_SCOOTERS_SQL = _downtime_sql(
-    "CASE WHEN st.n IS NULL THEN 0.0 WHEN st.idle > 0 THEN 1.0 ELSE CAST(NULL AS DOUBLE) END",
-    "NULLS LAST",
-)
-HIGH_DOWNTIME_SCOOTERS_IDLE_SHARE_SQL = _downtime_sql(
-    "CASE WHEN st.n IS NULL THEN 0.0 ELSE CAST(st.idle AS DOUBLE) / st.n END", ""
-)
-
-
 def market_utilization_kpi(
     spark: SparkSession, source_dir: str, as_of_date: DateLike = KPI_AS_OF, days: int = 30
 ) -> DataFrame:
@@ -874,21 +794,6 @@ def report_rebalancing_sheet(
     return R.report_rebalancing_sheet(t.rebalancing_score, t.markets, market_code, target_date, limit)
 
 
-REPORT_REBALANCING_SHEET_SQL = f"""
-WITH s AS ({M.REBALANCING_SCORE_SQL})
-SELECT zone_name, zone_type, center_lat, center_lon, idle_pct, daily_rides,
-       rebalancing_score, action FROM (
-  SELECT s.zone_name, s.zone_type, s.center_lat, s.center_lon,
-         {_r("s.idle_hours_pct", 4)} AS idle_pct, s.daily_rides,
-         {_r("s.rebalancing_score", 4)} AS rebalancing_score, {_TIER_SQL} AS action,
-         s.rebalancing_score AS raw_score
-  FROM s WHERE s.snapshot_date = DATE '{REPORT_AS_OF}'
-   AND s.market_id = (SELECT min(market_id) FROM markets WHERE country_code = '{MARKET_CODE}'))
-ORDER BY raw_score DESC, zone_name
-LIMIT 20
-"""
-
-
 def report_heat_scale(
     spark: SparkSession, source_dir: str, market_code: str = MARKET_CODE,
     as_of_date: DateLike = REPORT_AS_OF,

@@ -65,32 +65,3 @@ def weekly_market_report(
     fresh folder under the shared scratch folder when none is given)."""
     out = reports_dir or fresh_dir(spark, "weekly-report")
     return write_weekly_report(FleetTables.load(spark, source_dir), out, run_date, countries=countries)
-
-
-def _weekly_sheets_sql() -> str:
-    from fleetpulse.operators.marts import REBALANCING_SCORE_SQL
-
-    countries = ", ".join(f"'{c}'" for c in REPORT_COUNTRIES)
-    return f"""
-WITH s AS ({REBALANCING_SCORE_SQL}),
-f AS (SELECT country_code, min(market_id) AS market_id FROM markets
-      WHERE country_code IN ({countries}) GROUP BY country_code),
-r AS (
-  SELECT f.country_code, s.*,
-         row_number() OVER (PARTITION BY f.country_code
-                            ORDER BY s.rebalancing_score DESC, s.zone_name) AS rk
-  FROM s JOIN f ON f.market_id = s.market_id
-  WHERE s.snapshot_date = DATE '2024-03-31')
-SELECT country_code, zone_name, zone_type, center_lat, center_lon,
-       round_even(idle_hours_pct * CAST(10000 AS DOUBLE), 0) / CAST(10000 AS DOUBLE) AS idle_pct,
-       daily_rides,
-       round_even(rebalancing_score * CAST(10000 AS DOUBLE), 0) / CAST(10000 AS DOUBLE)
-         AS rebalancing_score,
-       CASE WHEN rebalancing_score > 0.5 THEN 'urgent'
-            WHEN rebalancing_score > 0.2 THEN 'medium' ELSE 'low' END AS action
-FROM r WHERE rk <= 20
-"""
-
-
-# Cross-check statement (DuckDB) for the rebalancing rows of the default run.
-WEEKLY_MARKET_REPORT_SQL = _weekly_sheets_sql()

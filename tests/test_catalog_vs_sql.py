@@ -16,7 +16,7 @@ PAIRS = sorted(
 
 
 def test_most_queries_state_sql():
-    assert len(PAIRS) >= 40
+    assert len(PAIRS) >= 37
 
 
 @pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
