@@ -162,17 +162,24 @@ def rebalancing_score(
     divides by sqrt(snapshots + 1). All inputs are mart-sized or fixed
     dimension tables; Spark broadcasts them by their measured size.
     """
-    # Both marts side by side: one scan of each gives a zone's rides and the peak.
+    # Both marts in one table: a single scan of each gives a zone's rides and the
+    # peak, and date filters still reach the facts.
+    key = ["snapshot_date", "market_id", "zone_id"]
     rides_by_zone = kpi.select(
         F.col("kpi_date").alias("snapshot_date"), "market_id", "zone_id",
         F.col("ride_count").alias("_rides"),
     )
+    both = idle.select(*key, "idle_hours_pct", "total_snapshots").unionByName(
+        rides_by_zone, allowMissingColumns=True
+    )
+    both = both.groupBy(*key).agg(
+        *[F.max(c).alias(c) for c in ("idle_hours_pct", "total_snapshots", "_rides")]
+    )
     peak = F.max("_rides").over(Window.partitionBy("snapshot_date", "market_id"))
     rides = F.coalesce(F.col("_rides"), F.lit(0))
     shortfall = (F.coalesce(F.col("_peak"), F.lit(0)) - rides).cast("double")
     return (
-        idle.join(rides_by_zone, ["snapshot_date", "market_id", "zone_id"], "full")
-        .withColumn("_peak", peak)
+        both.withColumn("_peak", peak)
         .filter(F.col("total_snapshots").isNotNull())
         .join(markets.select("market_id", "city"), "market_id", "left")
         .join(
