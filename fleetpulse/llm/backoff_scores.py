@@ -33,7 +33,8 @@ from fleetpulse.llm.shared import save_shared
 VOCABULARY = 65_000
 MIN_COUNT = 2
 BACKOFF = 0.4
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 2_000_000
+_COUNT_BITS = 24  # a pair occurs fewer than 2^24 times in a block
 UNKNOWN, START = 0, 1  # ids; words follow from 2 on, all below 2^16
 _WORD = re.compile(r"\w+")
 
@@ -117,7 +118,7 @@ def word_blocks(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         def flush() -> pa.RecordBatch:
             numbers, ids, sizes = zip(*rows)
             return pa.RecordBatch.from_arrays([
-                pa.array([(task << 32) + made], pa.int64()),
+                pa.array([(task << 16) + made], pa.int64()),
                 pa.array([numbers], pa.list_(pa.int64())),
                 pa.array([ids], pa.list_(pa.int64())),
                 pa.array([sizes], pa.list_(pa.int32())),
@@ -165,13 +166,18 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 pairs, n = np.unique(_pairs(words, np.array(sizes))[0], return_counts=True)
                 for at in range(0, len(pairs), 100_000):
                     part = slice(at, at + 100_000)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.full(len(pairs[part]), block)), pa.array(pairs[part]), pa.array(n[part])
-                    ], ["block", "pair", "n"])
-
-    asked = blocks.select("block", "sizes", "words").mapInArrow(ask, "block long, pair long, n long")
-    counts = asked.groupBy("pair").agg(F.sum("n").alias("total")).filter(F.col("total") >= MIN_COUNT)
-    answers = asked.select("block", "pair").join(counts, "pair")
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(pairs[part]), pa.array((block << _COUNT_BITS) + n[part])], ["pair", "ask"]
+                    )
+
+    # Block and count share a number, so that the count table and the pairs it is joined to
+    # need the same columns and come from one shuffle.
+    asked = blocks.select("block", "sizes", "words").mapInArrow(ask, "pair long, ask long")
+    asked = asked.repartition("pair")
+    n = F.col("ask").bitwiseAND((1 << _COUNT_BITS) - 1)
+    counts = asked.groupBy("pair").agg(F.sum(n).alias("total")).filter(F.col("total") >= MIN_COUNT)
+    block = F.shiftright("ask", _COUNT_BITS).alias("block")
+    answers = asked.join(counts, "pair").select(block, "pair", "total")
 
     def add_up(block: pa.Table, answer: pa.Table) -> pa.Table:
         out = {"row": [], "doc_id": [], "n_words": [], "log_score": []}
