@@ -230,8 +230,11 @@ def main_text(html: str, field: ChainField) -> str:
 def fit_pages(pages: DataFrame) -> ChainField:
     """Train the field with texts of a bounded sample of ``pages (page_id, html)``."""
     short = pages.filter(F.length("html") <= SAMPLE_CHARS)
-    rows = short.orderBy(F.xxhash64("page_id"), "page_id").select("html").limit(SAMPLE_PAGES).collect()
-    blocks = [read_blocks(r.html, (), lambda parent, tokens: ()) for r in rows]
+    # Ids are chosen first, so that only the sample itself leaves its tasks.
+    ids = short.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES)
+    chosen = short.join(F.broadcast(ids), "page_id", "left_semi").select("html").limit(SAMPLE_PAGES)
+    pages_read = sorted(r.html for r in chosen.collect())
+    blocks = [read_blocks(html, (), lambda parent, tokens: ()) for html in pages_read]
     return train_field([text for page in blocks for _, text, _ in page])
 
 
