@@ -1,7 +1,7 @@
 """Stupid-backoff language-model scores of every document.
 
-The score of a word after another is ``count(pair) / count(first)``. A pair seen fewer than
-``MIN_COUNT`` times backs off to ``0.4 * count(second) / all words``. Counts
+The score of a word after another is ``count(pair) / count(first)``. A pair without a
+count backs off to ``0.4 * count(second) / all words``. Counts
 cover the whole corpus. Words beyond the ``VOCABULARY`` most frequent ones
 share the place of the unknown word, which bounds what every task must hold.
 
@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.shared import save_shared
 
 VOCABULARY = 65_000
-MIN_COUNT = 2
 BACKOFF = 0.4
 BLOCK_WORDS = 2_000_000
 _COUNT_BITS = 24  # a pair occurs fewer than 2^24 times in a block
@@ -175,7 +174,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     asked = blocks.select("block", "sizes", "words").mapInArrow(ask, "pair long, ask long")
     asked = asked.repartition("pair")
     n = F.col("ask").bitwiseAND((1 << _COUNT_BITS) - 1)
-    counts = asked.groupBy("pair").agg(F.sum(n).alias("total")).filter(F.col("total") >= MIN_COUNT)
+    counts = asked.groupBy("pair").agg(F.sum(n).alias("total"))
     block = F.shiftright("ask", _COUNT_BITS).alias("block")
     answers = asked.join(counts, "pair").select(block, "pair", "total")
 

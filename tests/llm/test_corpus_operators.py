@@ -346,7 +346,7 @@ def test_backoff_scores_match_plain_counts(spark, monkeypatch):
     rows = {r.doc_id: r for r in backoff_scores.score_documents(frame(spark, texts)).collect()}
     for i, ws in enumerate(words):
         want = sum(
-            math.log(pairs[a, b] / single[a]) if pairs[a, b] >= 2 else math.log(0.4 * single[b] / total)
+            math.log(pairs[a, b] / single[a]) if pairs[a, b] else math.log(0.4 * single[b] / total)
             for a, b in zip(["<s>", *ws], ws)
         )
         assert rows[i].n_words == len(ws)
