@@ -1,15 +1,18 @@
 """Stupid-backoff language-model scores of every document.
 
-The score of a word after another is ``count(pair) / count(first)``. A pair without a
-count backs off to ``0.4 * count(second) / all words``. Counts
-cover the whole corpus. Words beyond the ``VOCABULARY`` most frequent ones
-share the place of the unknown word, which bounds what every task must hold.
+A word scores ``count(n-gram) / count(context)`` with up to ``ORDER - 1`` words before it as the
+context. Where the n-gram has no count, the context is cut by a word at a cost of ``BACKOFF``;
+without context, the word's share of all words counts. Counts cover the whole corpus.
 
-Pair counts are a table partitioned by the hash of the pair. To join it with the pairs of all
-documents without a row per word, documents are taken in blocks of about ``BLOCK_WORDS``
-words. Each block asks once for each different pair; frequent pairs thus
-cost one row a block, and no key can gather more than that. The answers go back to
-the block, where scores are summed per document.
+Every n-gram occurs at least in the document that is scored, so a text of garbled words vouches for itself.
+``mean_log_score_elsewhere`` therefore leaves out the document's own occurrences. A word that no
+other document has backs off once more, from a count of one.
+
+N-grams of all orders are counted by 64-bit hashes of their words. Documents are taken in
+blocks of about ``BLOCK_WORDS`` words. Each block sends its different n-grams, with their counts,
+to shards by range of hash. A shard adds up what all blocks sent and answers each with totals
+in the same order, so that neither a vocabulary nor a model is ever held in one place, and
+a frequent n-gram costs one entry a block.
 
 Words are lower-cased runs of letters, digits and underscores. A document without any, or a null
 text, has ``n_words`` 0 and null scores. Each of several rows with the same id gets its own score.
@@ -18,7 +21,6 @@ text, has ``n_words`` 0 and null scores. Each of several rows with the same id g
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,187 +32,177 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.shared import save_shared
 
-VOCABULARY = 65_000
+ORDER = 2  # two at least
 BACKOFF = 0.4
-BLOCK_WORDS = 2_000_000
-_COUNT_BITS = 24  # a pair occurs fewer than 2^24 times in a block
-UNKNOWN, START = 0, 1  # ids; words follow from 2 on, all below 2^16
+BLOCK_WORDS = 1_500_000
+SHARDS = 256  # at least; more where a shard would get over SHARD_WORDS words
+SHARD_WORDS = 1_000_000
+START = xxhash.xxh64_intdigest("")  # stands before the first word
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 _WORD = re.compile(r"\w+")
 
 
-def _hash(word: str) -> int:
-    return xxhash.xxh64_intdigest(word) - (1 << 63)
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``(word, n)`` over all of ``docs``, with words as 64-bit hashes."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-
-        def flush() -> pa.RecordBatch:
-            words = pa.array(map(_hash, counts), pa.int64())
-            return pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], ["word", "n"])
-
-        for batch in batches:
-            for text in batch.column(0):
-                counts.update(_WORD.findall((text.as_py() or "").lower()))
-                if len(counts) > 500_000:
-                    yield flush()
-                    counts.clear()
-        yield flush()
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compressed, with bytes of the same weight together."""
+    planes = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T
+    out = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(out, "zstd") as packed:
+        packed.write(planes.tobytes())
+    return out.getvalue().to_pybytes()
 
-    found = docs.select("text").mapInArrow(run, "word long, n long")
-    return found.groupBy("word").agg(F.sum("n").alias("n"))
 
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(pa.CompressedInputStream(pa.BufferReader(packed), "zstd").read(), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
-class Vocabulary:
-    """Ids and corpus counts of the most frequent words."""
 
-    def __init__(self, words: list[int], counts: list[int], total: int, documents: int):
-        self.ids = {w: i for i, w in enumerate(words, 2)}
-        self.total = total
-        self.counts = np.array([total - sum(counts), documents, *counts], np.float64)
+def word_blocks(docs: DataFrame) -> DataFrame:
+    """Documents as hashed words, many to a block: ``(block, n_words, docs, sizes, words, places)``.
 
-    def encoder(self) -> dict[str, int]:
-        """Maps words to ids and remembers them."""
-        ids = self.ids
+    ``words`` are a block's different words and ``places`` says which stands where.
+    Every document begins with ``START``, which ``sizes`` includes, and is in one block.
+    """
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         class Known(dict):
             def __missing__(self, word: str) -> int:
                 if len(self) > 500_000:
                     self.clear()
-                self[word] = found = ids.get(_hash(word), UNKNOWN)
+                self[word] = found = xxhash.xxh64_intdigest(word)
                 return found
 
-        return Known()
-
-    def pair_scores(self, pairs: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
-        """Log scores of pairs: by their counts, or backed off without."""
-        if counts is not None:
-            return np.log(counts / self.counts[pairs >> 16])
-        return np.log(BACKOFF * self.counts[pairs & 0xFFFF] / max(self.total, 1))
-
-
-def learn_vocabulary(docs: DataFrame) -> Vocabulary:
-    counts = save_shared(word_counts(docs), "word-counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return Vocabulary([r.word for r in top], [r.n for r in top], total, docs.count())
-
-
-def word_blocks(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Documents as word ids, many to a block: ``(block, rows, docs, sizes, words)``.
-
-    ``rows`` numbers the input rows. A document longer than a block goes on in the
-    next; each part starts with the word before it.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value.encoder()
-        task, made = TaskContext.get().partitionId(), 0
-        rows: list[tuple[int, int | None, int]] = []
+        known, task, made, held = Known(), TaskContext.get().partitionId(), 0, 0
+        ids: list[int | None] = []
         parts: list[np.ndarray] = []
-        held, row = 0, task << 40
 
         def flush() -> pa.RecordBatch:
-            numbers, ids, sizes = zip(*rows)
+            words, places, n = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+            order = np.argsort(-n, kind="stable")  # small numbers for frequent words take less room
+            rank = np.empty(len(words), np.uint32)
+            rank[order] = np.arange(len(words))
             return pa.RecordBatch.from_arrays([
-                pa.array([(task << 16) + made], pa.int64()),
-                pa.array([numbers], pa.list_(pa.int64())),
+                pa.array([(task << 32) + made], pa.int64()),
+                pa.array([held - len(ids)], pa.int64()),
                 pa.array([ids], pa.list_(pa.int64())),
-                pa.array([sizes], pa.list_(pa.int32())),
-                pa.array([np.concatenate(parts).tobytes()], pa.binary()),
-            ], ["block", "rows", "docs", "sizes", "words"])
+                pa.array([list(map(len, parts))], pa.list_(pa.int32())),
+                pa.array([_pack(words[order])], pa.binary()),
+                pa.array([_pack(rank[places])], pa.binary()),
+            ], ["block", "n_words", "docs", "sizes", "words", "places"])
 
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                row += 1
                 found = _WORD.findall((text.as_py() or "").lower())
-                ids = np.array([START, *map(known.__getitem__, found)], np.uint16)
-                for at in range(0, max(len(ids) - 1, 1), BLOCK_WORDS):
-                    part = ids[at : at + BLOCK_WORDS + 1]
-                    rows.append((row, doc, len(part)))
-                    parts.append(part)
-                    held += len(part)
-                    if held >= BLOCK_WORDS:
-                        yield flush()
-                        rows, parts, held, made = [], [], 0, made + 1
-        if rows:
+                ids.append(doc)
+                parts.append(np.array([START, *map(known.__getitem__, found)], np.uint64))
+                held += len(parts[-1])
+                if held >= BLOCK_WORDS:
+                    yield flush()
+                    ids, parts, held, made = [], [], 0, made + 1
+        if ids:
             yield flush()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "block long, rows array<long>, docs array<long>, sizes array<int>, words binary"
+        run, "block long, n_words long, docs array<long>, sizes array<int>, words binary, places binary"
     )
 
 
-def _pairs(words: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Consecutive ids of each part as one number, and the part each pair is from."""
-    ids = np.frombuffer(words, np.uint16).astype(np.int64)
-    part = np.repeat(np.arange(len(sizes)), sizes)
-    within = part[1:] == part[:-1]
-    return ((ids[:-1] << 16) + ids[1:])[within], part[1:][within]
+def _grams(words: bytes, places: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the n-grams that end at each place, a row per order, and whether they fit the document."""
+    single = _unpack(words, np.uint64)[_unpack(places, np.uint32)]
+    before = np.arange(len(single)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    grams = np.zeros((ORDER, len(single)), np.uint64)
+    grams[0] = single
+    for k in range(1, ORDER):
+        grams[k, 1:] = grams[k - 1, :-1] * _MIX + single[1:]
+    return grams, before >= np.arange(ORDER)[:, None]
+
+
+def _log_scores(counts: np.ndarray, fits: np.ndarray, total: np.ndarray | int) -> np.ndarray:
+    """Log score of the word at each place by the counts of the n-grams that end there."""
+    scores = np.log(np.where(counts[0] > 0, counts[0], BACKOFF) / np.maximum(total, 1))
+    for k in range(1, ORDER):
+        scores += np.log(BACKOFF) * fits[k]
+        seen = np.flatnonzero(counts[k])
+        scores[seen] = np.log(counts[k, seen] / counts[k - 1, seen - 1])
+    return scores
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_words, log_score, mean_log_score)`` of every row of ``docs``."""
-    vocabulary = learn_vocabulary(docs)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    blocks = save_shared(word_blocks(docs, vocabulary), "word-blocks")
+    """``(doc_id, n_words, log_score, mean_log_score, mean_log_score_elsewhere)`` of every row of ``docs``."""
+    blocks = save_shared(word_blocks(docs), "word-blocks")
+    total = blocks.agg(F.sum("n_words")).first()[0] or 0
+    shards = max(SHARDS, -(-total // SHARD_WORDS))
+    edges = np.array([(i << 64) // shards for i in range(1, shards)], np.uint64)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, sizes, words in zip(*(batch.column(i).to_pylist() for i in (0, 1, 2))):
-                pairs, n = np.unique(_pairs(words, np.array(sizes))[0], return_counts=True)
-                for at in range(0, len(pairs), 100_000):
-                    part = slice(at, at + 100_000)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(pairs[part]), pa.array((block << _COUNT_BITS) + n[part])], ["pair", "ask"]
-                    )
-
-    # Block and count share a number, so that the count table and the pairs it is joined to
-    # need the same columns and come from one shuffle.
-    asked = blocks.select("block", "sizes", "words").mapInArrow(ask, "pair long, ask long")
-    asked = asked.repartition("pair")
-    n = F.col("ask").bitwiseAND((1 << _COUNT_BITS) - 1)
-    counts = asked.groupBy("pair").agg(F.sum(n).alias("total"))
-    block = F.shiftright("ask", _COUNT_BITS).alias("block")
-    answers = asked.join(counts, "pair").select(block, "pair", "total")
-
-    def add_up(block: pa.Table, answer: pa.Table) -> pa.Table:
-        out = {"row": [], "doc_id": [], "n_words": [], "log_score": []}
-        pairs, totals = answer["pair"].to_numpy(), answer["total"].to_numpy()
-        order = np.argsort(pairs)
-        pairs, totals = pairs[order], totals[order]
-        columns = (block[c].to_pylist() for c in ("rows", "docs", "sizes", "words"))
-        for rows, own, sizes, words in zip(*columns):
-            asked, part = _pairs(words, np.array(sizes))
-            scores = shared.value.pair_scores(asked)
-            if len(pairs):
-                at = np.minimum(np.searchsorted(pairs, asked), len(pairs) - 1)
-                seen = pairs[at] == asked
-                scores[seen] = shared.value.pair_scores(asked[seen], totals[at[seen]])
-            out["row"] += rows
-            out["doc_id"] += own
-            out["n_words"] += (np.array(sizes) - 1).tolist()
-            out["log_score"] += np.bincount(part, scores, len(sizes)).tolist()
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64())
-        return pa.table({c: pa.array(v, k) for (c, v), k in zip(out.items(), kinds)})
-
-    scored = (
+            for block, sizes, words, places in zip(*(c.to_pylist() for c in batch.columns)):
+                grams, fits = _grams(words, places, np.array(sizes))
+                grams, n = np.unique(grams[fits], return_counts=True)
+                cuts = [0, *np.searchsorted(grams, edges).tolist(), len(grams)]
+                rows = [
+                    (shard, block, _pack(np.diff(grams[a:b], prepend=np.uint64(0))), _pack(n[a:b].astype(np.uint32)))
+                    for shard, (a, b) in enumerate(zip(cuts, cuts[1:]))
+                    if a < b
+                ]
+                kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["shard", "block", "steps", "n"]
+                )
+
+    def count(asked: pa.Table) -> pa.Table:
+        grams = [np.cumsum(_unpack(x, np.uint64)) for x in asked["steps"].to_pylist()]
+        n = np.concatenate([_unpack(x, np.uint32) for x in asked["n"].to_pylist()])
+        _, which = np.unique(np.concatenate(grams), return_inverse=True)
+        totals = np.bincount(which, n).astype(np.int64)[which]
+        answers = np.split(totals, np.cumsum([len(g) for g in grams])[:-1])
+        return pa.table({
+            "block": asked["block"], "shard": asked["shard"], "totals": pa.array(map(_pack, answers), pa.binary())
+        })
+
+    def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
+        sizes = np.array(block["sizes"][0].as_py())
+        grams, fits = _grams(block["words"][0].as_py(), block["places"][0].as_py(), sizes)
+        totals = [_unpack(x, np.int64) for x in answers.sort_by("shard")["totals"].to_pylist()]
+        # Equal n-grams stand together once sorted, and in the order of their documents.
+        part = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        flat, parts = grams[fits], np.broadcast_to(part, fits.shape)[fits]
+        order = np.argsort(flat, kind="stable")
+        flat, parts = flat[order], parts[order]
+        new = np.append(True, flat[1:] != flat[:-1])
+        first = np.flatnonzero(new | np.append(True, parts[1:] != parts[:-1]))
+        runs = np.diff(first, append=len(flat))
+        corpus, own = np.empty(len(flat)), np.empty(len(flat))
+        corpus[order] = np.concatenate(totals)[np.cumsum(new) - 1]
+        own[order] = np.repeat(runs, runs)
+        counts = np.zeros(fits.shape)
+        counts[fits] = corpus
+        words = fits[1]
+        scores = np.bincount(part, _log_scores(counts, fits, total) * words, len(sizes))
+        counts[fits] -= own
+        others = np.bincount(part, _log_scores(counts, fits, total - (sizes - 1)[part]) * words, len(sizes))
+        n = sizes - 1
+        none = n == 0
+        n_or_one = np.maximum(n, 1)
+        return pa.table({
+            "doc_id": pa.array(block["docs"][0].as_py(), pa.int64()),
+            "n_words": pa.array(n, pa.int64()),
+            "log_score": pa.array(scores, mask=none),
+            "mean_log_score": pa.array(scores / n_or_one, mask=none),
+            "mean_log_score_elsewhere": pa.array(others / n_or_one, mask=none),
+        })
+
+    asked = blocks.select("block", "sizes", "words", "places").mapInArrow(
+        ask, "shard int, block long, steps binary, n binary"
+    )
+    answers = asked.groupBy("shard").applyInArrow(count, "block long, shard int, totals binary")
+    return (
         blocks.groupBy("block")
         .cogroup(answers.groupBy("block"))
-        .applyInArrow(add_up, "row long, doc_id long, n_words long, log_score double")
-    )
-    sums = scored.groupBy("row", "doc_id").agg(
-        F.sum("n_words").alias("n_words"), F.sum("log_score").alias("s")
-    )
-    return sums.select(
-        "doc_id",
-        "n_words",
-        F.when(F.col("n_words") > 0, F.col("s")).alias("log_score"),
-        F.when(F.col("n_words") > 0, F.col("s") / F.col("n_words")).alias("mean_log_score"),
+        .applyInArrow(
+            add_up,
+            "doc_id long, n_words long, log_score double, mean_log_score double, mean_log_score_elsewhere double",
+        )
     )
 
 

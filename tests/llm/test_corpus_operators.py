@@ -336,21 +336,42 @@ def test_main_text_on_unseen_layouts():
 
 
 def test_backoff_scores_match_plain_counts(spark, monkeypatch):
-    monkeypatch.setattr(backoff_scores, "BLOCK_WORDS", 50)  # documents span blocks
-    texts = [prose(i, 2) for i in range(6)] + [prose(1, 2), None, "", "one"]
-    words = [re.findall(r"\w+", (t or "").lower()) for t in texts]
-    single = Counter(w for ws in words for w in ws)
-    total = single.total()
-    pairs = Counter(p for ws in words for p in zip(["<s>", *ws], ws))
-    single["<s>"] = len(texts)
+    monkeypatch.setattr(backoff_scores, "BLOCK_WORDS", 50)  # several blocks share their counts
+    texts = [prose(i, 2) for i in range(6)] + [prose(1, 2), None, "", "one", "zq xv zq xv kj"]
+    words = [["<s>", *re.findall(r"\w+", (t or "").lower())] for t in texts]
+    order = backoff_scores.ORDER
+
+    def count(documents):
+        return Counter(
+            tuple(ws[i - k : i]) for ws in documents for k in range(1, order + 1) for i in range(k, len(ws) + 1)
+        )
+
+    def score(ws, i, counts, total):
+        """Of the word at ``i``, with the context cut until the n-gram has a count."""
+        cost = 1.0
+        for k in range(min(order, i + 1), 1, -1):
+            gram = tuple(ws[i + 1 - k : i + 1])
+            if counts[gram]:
+                return math.log(cost * counts[gram] / counts[gram[:-1]])
+            cost *= 0.4
+        return math.log(cost * (counts[ws[i],] or 0.4) / total)
+
     rows = {r.doc_id: r for r in backoff_scores.score_documents(frame(spark, texts)).collect()}
+    assert len(rows) == len(texts)
     for i, ws in enumerate(words):
-        want = sum(
-            math.log(pairs[a, b] / single[a]) if pairs[a, b] else math.log(0.4 * single[b] / total)
-            for a, b in zip(["<s>", *ws], ws)
-        )
-        assert rows[i].n_words == len(ws)
-        assert rows[i].log_score == (pytest.approx(want) if ws else None)
+        places = range(1, len(ws))
+        assert rows[i].n_words == len(places)
+        if not places:
+            assert rows[i].log_score is rows[i].mean_log_score is rows[i].mean_log_score_elsewhere is None
+            continue
+        for documents, got in (
+            (words, rows[i].mean_log_score), (words[:i] + words[i + 1 :], rows[i].mean_log_score_elsewhere)
+        ):
+            counts, total = count(documents), sum(len(x) - 1 for x in documents)
+            assert got == pytest.approx(sum(score(ws, p, counts, total) for p in places) / len(places))
+        assert rows[i].log_score == pytest.approx(rows[i].mean_log_score * len(places))
+    # Garbled words, made up here, score worst where only other documents count.
+    assert min((r for r in rows.values() if r.n_words > 1), key=lambda r: r.mean_log_score_elsewhere).doc_id == 10
 
 
 def test_perplexity_model_sums_to_one_and_separates(spark, odd):
