@@ -1,11 +1,11 @@
 """Remove passages that repeat across or within documents.
 
-Every run of several consecutive sentences is hashed. Of a run that occurs more than once the
-first occurrence, by document id and position, stays; sentences covered by any later
-one are removed. Runs have at least two sentences and ``MIN_WORDS`` words. From every
-sentence the shortest such run is taken in both directions, so a repeated
-passage is covered up to its last sentence however long its sentences are. One sentence of ``LONG_SENTENCE`` words
-or more is a run by itself.
+Texts are cut into sentences, and sentences of ``MIN_WORDS`` words or more into parts. A part
+ends after words chosen by their hash, so a passage is cut alike wherever it
+stands, also if it begins or ends inside a sentence. Runs of consecutive parts are hashed. Of a run that occurs more than once the
+first occurrence, by document id and position, stays; parts covered by any later
+one are removed. From every part the shortest run of ``MIN_WORDS`` words is taken in both
+directions, so a repeated passage is covered up to its last part however long it is.
 
 Only hashes are shuffled to find repeats; a passage found in a third of all documents is
 reduced to its first place before the join, and the join can split it.
@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.shared import save_shared
 
 MIN_WORDS = 20
-LONG_SENTENCE = 40
+PART_WORDS = 16  # one word in so many ends a part
 _BREAK = re.compile(r"[.!?]\s+|\n\s*")
+_WORD = re.compile(r"\s*\S+\s*")
 
 
 def sentences(text: str) -> list[str]:
@@ -39,22 +40,35 @@ def sentences(text: str) -> list[str]:
     return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)]) if a < b]
 
 
+def text_parts(text: str) -> list[str]:
+    """Sentences, long ones in parts of at most ``MIN_WORDS`` words; joined, they give the text back."""
+    parts = []
+    for sentence in sentences(text):
+        words = _WORD.findall(sentence)
+        if len(words) < MIN_WORDS:
+            parts.append(sentence)
+            continue
+        start = 0
+        for end, word in enumerate(words, 1):
+            if end - start == MIN_WORDS or end == len(words) or xxhash.xxh32_intdigest(word.strip()) % PART_WORDS == 0:
+                parts.append("".join(words[start:end]))
+                start = end
+    return parts
+
+
 def span_runs(text: str) -> Iterator[tuple[int, int, int]]:
-    """``(hash, first, last)`` of the sentence runs to compare."""
-    words = [s.split() for s in sentences(text)]
+    """``(hash, first, last)`` of the runs of parts to compare."""
+    words = [p.split() for p in text_parts(text)]
     counts = [len(w) for w in words]
     if sum(counts) < MIN_WORDS:
         return
     keys = b"".join(xxhash.xxh64_digest(" ".join(w)) for w in words)
     total = np.concatenate([[0], np.cumsum(counts)])
     n, first = len(words), np.arange(len(words))
-    # Shortest run from each sentence on, and shortest run up to each sentence.
-    last = np.searchsorted(total, total[:-1] + MIN_WORDS) - 1
-    ahead = np.stack([first, np.maximum(last, first + 1)], axis=1)
-    start = np.searchsorted(total, total[1:] - MIN_WORDS, side="right") - 1
-    back = np.stack([np.minimum(start, first - 1), first], axis=1)
-    long = np.flatnonzero(np.array(counts) >= LONG_SENTENCE)
-    runs = np.concatenate([ahead[ahead[:, 1] < n], back[back[:, 0] >= 0], np.stack([long, long], axis=1)])
+    # Shortest run from each part on, and shortest run up to each part.
+    ahead = np.stack([first, np.searchsorted(total, total[:-1] + MIN_WORDS) - 1], axis=1)
+    back = np.stack([np.searchsorted(total, total[1:] - MIN_WORDS, side="right") - 1, first], axis=1)
+    runs = np.concatenate([ahead[ahead[:, 1] < n], back[back[:, 0] >= 0]])
     for a, b in np.unique(runs, axis=0).tolist():
         yield xxhash.xxh64_intdigest(keys[8 * a : 8 * b + 8]) - (1 << 63), a, b
 
@@ -90,8 +104,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "first")
     repeated = (
         spans.groupBy("hash")
-        .agg(F.min(place).alias("origin"), F.max(place).alias("other"))
-        .filter("origin != other")
+        .agg(F.min(place).alias("origin"), F.count("*").alias("n"))
+        .filter("n > 1")
         .select("hash", "origin")
     )
     later = spans.join(repeated, "hash").filter(place != F.col("origin"))
@@ -104,7 +118,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``.
 
-    Adds ``n_removed`` (sentences) and ``first_seen_in`` (ids of the documents that
+    Adds ``n_removed`` (sentences and parts of long ones) and ``first_seen_in`` (ids of the documents that
     keep the passages).
     """
 
@@ -113,7 +127,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         def one(text: str | None, ranges) -> tuple[str | None, int]:
             if text is None or ranges is None:
                 return None, 0
-            parts = sentences(text)
+            parts = text_parts(text)
             gone = np.zeros(len(parts), bool)
             for r in ranges:
                 gone[r["first"] : r["last"] + 1] = True

@@ -275,6 +275,19 @@ def test_repeated_passages_stay_once(spark, odd):
     assert {r.text for r in got.filter("doc_id = 4").collect()} == {prose(1)}
 
 
+def test_passages_cut_inside_a_sentence_are_removed(spark):
+    draw = random.Random(8)
+    words = lambda n: sentence(draw, n).lower().strip(".")
+    passage = words(90)
+    texts = [f"{words(9)} {passage} {words(7)}.", f"{words(30)} {passage} {words(25)}.", "and " * 90, "or and " + "and " * 90]
+    rows = {r.doc_id: r.text for r in repeated_spans.remove_repeats(frame(spark, texts)).collect()}
+    assert "".join(repeated_spans.text_parts(texts[1])) == texts[1]
+    assert rows[0] == texts[0]
+    kept = rows[1].split()
+    assert kept[:20] == texts[1].split()[:20] and 55 <= len(kept) <= 90
+    assert len(rows[3].split()) < 45
+
+
 def test_toxicity_learns_a_word(spark, monkeypatch, odd):
     monkeypatch.setattr(toxicity, "ROUNDS", 3)
     texts = [prose(i, 4) for i in range(240)]
