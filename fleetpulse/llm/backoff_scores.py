@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.shared import save_shared
 
-ORDER = 2  # two at least
+ORDER = 3  # two at least
 BACKOFF = 0.4
 BLOCK_WORDS = 1_500_000
 SHARDS = 256  # at least; more where a shard would get over SHARD_WORDS words
