@@ -20,7 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.functions.exprs import DateLike
+from fleetpulse.functions.exprs import DateLike, as_date, monday_on_or_before
 from fleetpulse.operators import anomalies as A
 from fleetpulse.operators import enrich as E
 from fleetpulse.operators import marts as M
@@ -604,13 +604,6 @@ def detect_anomalies(
     return A.detect_anomalies(*_detect_args(t), date_from, date_to)
 
 
-def high_severity_digest(
-    spark: SparkSession, source_dir: str, date_from: DateLike = SCORING_FROM,
-    date_to: DateLike = SCORING_TO,
-) -> DataFrame:
-    return A.high_severity_digest(detect_anomalies(spark, source_dir, date_from, date_to))
-
-
 def _baseline_sql(src: str, keys: list[str], date_col: str, metric: str) -> str:
     on = " AND ".join(f"h.{k} = t.{k}" for k in keys)
     key_list = ", ".join(f"t.{k}" for k in keys)
@@ -884,13 +877,28 @@ CATALOG: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def run_query(spark: SparkSession, source_dir: str, name: str, **params) -> DataFrame:
+def defaults_on(run_date: DateLike) -> dict[str, object]:
+    """Parameter defaults relative to a run date: the last 30 days, yesterday, this week."""
+    day = as_date(run_date)
+    return {
+        "date_from": day - dt.timedelta(days=30), "date_to": day, "as_of_date": day, "week_end_date": day,
+        "target_date": day - dt.timedelta(days=1), "current_week_start": monday_on_or_before(day),
+    }
+
+
+REPORT_ROWS = 20  # of ranked lists without a length of their own
+
+
+def run_query(
+    spark: SparkSession, source_dir: str | FleetTables, name: str, run_date: DateLike | None = None, **params
+) -> DataFrame:
     """Run a catalogue query by full name or name prefix.
 
     An exact name wins; otherwise the first name, in sorted order, that
     starts with ``name``. Parameters are passed as typed keyword arguments
     (dates as ``datetime.date`` or ISO strings); unknown ones raise
-    ``TypeError``, and any left out take the catalogue defaults.
+    ``TypeError``. Dates left out follow from ``run_date``, which is today in UTC unless
+    given; ranked lists then hold ``REPORT_ROWS`` rows.
     """
     if name in CATALOG:
         fn = CATALOG[name]
@@ -899,11 +907,14 @@ def run_query(spark: SparkSession, source_dir: str, name: str, **params) -> Data
         if not matches:
             raise KeyError(f"no catalogue query matches {name!r}")
         fn = CATALOG[matches[0]]
-    accepted = set(inspect.signature(fn).parameters) - {"spark", "source_dir"}
-    unknown = set(params) - accepted
+    accepted = inspect.signature(fn).parameters
+    unknown = set(params) - (set(accepted) - {"spark", "source_dir"})
     if unknown:
         raise TypeError(f"{fn.__name__} does not take {sorted(unknown)}")
-    return fn(spark, source_dir, **params)
+    defaults = defaults_on(run_date or dt.datetime.now(dt.timezone.utc).date())
+    if "limit" in accepted and accepted["limit"].default == TOP_K:
+        defaults["limit"] = REPORT_ROWS
+    return fn(spark, source_dir, **{k: v for k, v in defaults.items() if k in accepted} | params)
 
 
 def run_catalog_query(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """The daily batch: raw files -> dimensions -> staging -> facts -> marts -> checks.
 
 Everything runs as Spark jobs inside one application; rows never pass
-through the Spark driver. Every step overwrites its tables, so running the
-job twice, or again after it stopped half-way, ends with the same tables.
+through the Spark driver. Readers see the result of a run all at once, when its
+last table is written: a run that stops before leaves every table as it was.
 With ``strict=True`` the quality checks run on the staged rows first and a
-failure publishes nothing: facts, marts and dimensions keep their previous
-contents.
+failure publishes nothing. A run can be published as a named release, to which
+readers can be sent back after a bad load.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,13 @@ from pyspark.sql import types as T
 
 from fleetpulse.operators import marts as M
 from fleetpulse.operators.quality import DataQualityError, dq_report, failed_checks
-from fleetpulse.session import fresh_dir
+from fleetpulse.session import fresh_dir, run_together
 from fleetpulse.sources import raw
 from fleetpulse.sources.schemas import FACT_DATE_COLUMN
 from fleetpulse.sources.warehouse import (
     DIMENSION_OF_SOURCE,
     FACT_OF_SOURCE,
+    MARTS,
     STAGING_OF_SOURCE,
     TABLES,
     Warehouse,
@@ -99,8 +101,10 @@ def promote_facts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     Returns ``table_name, partition_date, row_count`` for each date that holds
     rows, read back from the written facts.
     """
-    for source, fact in FACT_OF_SOURCE.items():
-        wh.replace(wh.read(STAGING_OF_SOURCE[source]), fact)
+    run_together(wh.spark, *[
+        partial(wh.replace, wh.read(STAGING_OF_SOURCE[source]), fact)
+        for source, fact in FACT_OF_SOURCE.items()
+    ])
     return fact_partition_counts(wh)
 
 
@@ -121,9 +125,12 @@ def fact_partition_counts(wh: Warehouse) -> DataFrame:
 def refresh_marts(wh: Warehouse) -> None:
     """Rebuild the three daily marts from the facts."""
     rides, status, repairs = (wh.read(FACT_OF_SOURCE[s]) for s in raw.RAW_FACTS)
-    wh.replace(M.daily_zone_kpi(rides), "mv_daily_zone_kpi")
-    wh.replace(M.fleet_idle_hours(status), "mv_fleet_idle_hours")
-    wh.replace(M.market_daily_summary(rides, repairs), "mv_market_daily_summary")
+    run_together(
+        wh.spark,
+        partial(wh.replace, M.daily_zone_kpi(rides), "mv_daily_zone_kpi"),
+        partial(wh.replace, M.fleet_idle_hours(status), "mv_fleet_idle_hours"),
+        partial(wh.replace, M.market_daily_summary(rides, repairs), "mv_market_daily_summary"),
+    )
 
 
 def _facts(wh: Warehouse, names: dict[str, str]) -> dict[str, DataFrame]:
@@ -150,20 +157,49 @@ def run_full_etl(
         if failures:
             raise DataQualityError(f"quality checks failed, nothing published: {failures}")
     markets = raw.read_raw_table(spark, raw_dir, "markets")
-    if markets is not None:
-        # Every other table this run needs is written below in full.
-        init_warehouse(spark, markets, wh, tables=("anomaly_log",))
-    load_dimensions(spark, raw_dir, wh)
-    if checked is None:
-        load_staging(spark, raw_dir, wh)
-    else:
-        for table in STAGING_OF_SOURCE.values():
-            wh.replace(checked.read(table), table)
-    promote_facts(spark, wh)
-    refresh_marts(wh)
+    with wh.all_at_once():
+        if markets is not None:
+            # Every other table this run needs is written below in full.
+            init_warehouse(spark, markets, wh, tables=("anomaly_log",))
+        load_dimensions(spark, raw_dir, wh)
+        if checked is None:
+            load_staging(spark, raw_dir, wh)
+        else:
+            for table in STAGING_OF_SOURCE.values():
+                wh.replace(checked.read(table), table)
+        promote_facts(spark, wh)
+        refresh_marts(wh)
     return dq_report(_facts(wh, FACT_OF_SOURCE))
 
 
+def publish_release(
+    spark: SparkSession, raw_dir: str, wh: Warehouse, release: str, strict: bool = False
+) -> DataFrame:
+    """Run the daily batch and publish its tables as a named release.
+
+    Publishing a name again replaces that release. Returns the quality report.
+    """
+    report = run_full_etl(spark, raw_dir, wh, strict)
+    wh.publish(release)
+    return report
+
+
+def release_contents(wh: Warehouse) -> DataFrame:
+    """Rows per table that a reader of each release gets, and which release is current."""
+    tables = {**{t: t for t in (*DIMENSION_OF_SOURCE.values(), *FACT_OF_SOURCE.values())},
+              **{m: m.removeprefix("mv_") for m in MARTS}}
+    parts = []
+    for release in wh.version()["releases"]:
+        then = wh.snapshot(release)
+        for table, label in tables.items():
+            rows = then.read(table).agg(F.count(F.lit(1)).alias("row_count"))
+            parts.append(rows.select(
+                F.lit(release).alias("release"), F.lit(label).alias("table_name"), "row_count",
+                F.lit(release == wh.version()["release"]).alias("is_current"),
+            ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def daily_fleet_etl(
     spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -1,124 +1,131 @@
 """Incremental refresh: append a drop of new records, recompute the mart
 dates it touches, score anomalies for those dates.
 
-A drop is identified by its ``load_id``. Its rows are written to the fact
-under (date, load_id) partitions with dynamic partition overwrite, so
-writing the same drop again replaces what it wrote before instead of
-doubling rows. Every mart date present in the drop is then recomputed from
-all rows received so far (late rows reach old dates) and replaces that
-date's mart partition; other dates are untouched. The touched dates are a
-short list (one entry per day of history at most) used as a literal filter
-on the fact's partition column, so only those partitions are scanned.
+A drop is identified by its ``load_id``. Its rows replace what the same load
+delivered before, so a replay changes nothing and a corrected drop takes the
+place of the wrong one. Every mart date that the drop touches is then recomputed
+from all rows received so far (late rows reach old dates); other dates are
+neither read nor written. Facts and marts change together, and anomalies are logged
+once, so a run that stops half-way is simply run again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from fleetpulse.operators import marts as M
-from fleetpulse.plans.detection import (
-    detect_from_warehouse,
-    detection_inputs,
-    persist_new_anomalies,
-    write_digest,
-)
-from fleetpulse.sources.schemas import FACT_DATE_COLUMN
+from fleetpulse.plans.detection import log_anomalies_on
+from fleetpulse.session import run_together
 from fleetpulse.sources.warehouse import FACT_OF_SOURCE, Warehouse
 
 
-def batch_dates(batches: dict[str, DataFrame]) -> dict[str, list[dt.date]]:
-    """The distinct dates each source's batch holds, in one small job.
-
-    A batch holds at most one date per day of history, so the lists are
-    short; they become literal IN filters that prune the facts' date
-    partitions when the touched dates are recomputed.
-    """
-    parts = [
-        df.select(F.lit(source).alias("source"), F.col(FACT_DATE_COLUMN[source]).alias("d"))
-        for source, df in batches.items()
-    ]
-    if not parts:
-        return {}
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    found: dict[str, list[dt.date]] = {source: [] for source in batches}
-    for row in union.distinct().collect():
-        found[row["source"]].append(row["d"])
-    return {source: sorted(d for d in dates if d is not None) for source, dates in found.items()}
-
-
 def rows_on_dates(wh: Warehouse, source: str, dates: list[dt.date]) -> DataFrame:
     """All rows received so far for some dates of a fact.
 
-    Only those date partitions are listed and read (explicit partition
-    paths under the table's base path), so the cost of a refresh follows
-    the dates it touches, not the length of the history.
+    The cost of a refresh follows the dates it touches, not the length of the history.
     """
     return wh.read_dates(FACT_OF_SOURCE[source], dates)
 
 
 def refresh_zone_kpi(wh: Warehouse, ride_dates: list[dt.date]) -> None:
-    if not ride_dates:
-        return
-    rows = rows_on_dates(wh, "rides", ride_dates)
-    wh.overwrite_dates(M.daily_zone_kpi(rows), "mv_daily_zone_kpi")
+    if ride_dates:
+        rows = rows_on_dates(wh, "rides", ride_dates)
+        wh.overwrite_dates(M.daily_zone_kpi(rows), "mv_daily_zone_kpi", ride_dates)
 
 
 def refresh_idle_hours(wh: Warehouse, status_dates: list[dt.date]) -> None:
-    if not status_dates:
-        return
-    rows = rows_on_dates(wh, "scooter_status", status_dates)
-    wh.overwrite_dates(M.fleet_idle_hours(rows), "mv_fleet_idle_hours")
+    if status_dates:
+        rows = rows_on_dates(wh, "scooter_status", status_dates)
+        wh.overwrite_dates(M.fleet_idle_hours(rows), "mv_fleet_idle_hours", status_dates)
 
 
 def refresh_market_summary(wh: Warehouse, dates: list[dt.date]) -> None:
-    if not dates:
-        return
-    rides = rows_on_dates(wh, "rides", dates)
-    repairs = rows_on_dates(wh, "maintenance", dates)
-    wh.overwrite_dates(M.market_daily_summary(rides, repairs), "mv_market_daily_summary")
+    if dates:
+        rides = rows_on_dates(wh, "rides", dates)
+        repairs = rows_on_dates(wh, "maintenance", dates)
+        wh.overwrite_dates(M.market_daily_summary(rides, repairs), "mv_market_daily_summary", dates)
+
+
+def refresh_marts_on(
+    wh: Warehouse, ride_dates: Collection[dt.date] = (), status_dates: Collection[dt.date] = (),
+    repair_dates: Collection[dt.date] = (),
+) -> None:
+    """Recompute all three marts on the dates whose facts changed."""
+    run_together(
+        wh.spark,
+        partial(refresh_zone_kpi, wh, sorted(ride_dates)),
+        partial(refresh_idle_hours, wh, sorted(status_dates)),
+        partial(refresh_market_summary, wh, sorted({*ride_dates, *repair_dates})),
+    )
 
 
 def apply_ride_batch(wh: Warehouse, batch: DataFrame, load_id: str) -> None:
     """Append one batch of rides and refresh the zone mart dates it touches."""
-    wh.write_load(batch, "fact_rides", load_id)
-    refresh_zone_kpi(wh, batch_dates({"rides": batch})["rides"])
+    with wh.all_at_once():
+        refresh_zone_kpi(wh, wh.write_load(batch, "fact_rides", load_id))
 
 
-def apply_drop(
+def load_drop(
     wh: Warehouse,
     load_id: str,
     rides: DataFrame | None = None,
     status: DataFrame | None = None,
     maintenance: DataFrame | None = None,
-    score_anomalies: bool = True,
-    run_time: dt.datetime | None = None,
-) -> None:
-    """Append one drop to the facts, refresh the three marts on every date it
-    touches and log new anomalies for those dates."""
+) -> list[dt.date]:
+    """Append one drop to the facts and refresh the three marts on every date it
+    touches, in one step for readers. Returns those dates."""
     given = {"rides": rides, "scooter_status": status, "maintenance": maintenance}
-    for source, df in given.items():
-        if df is not None:
-            wh.write_load(df, FACT_OF_SOURCE[source], load_id)
-        else:
-            wh.create_if_missing(FACT_OF_SOURCE[source])
-    dates = batch_dates({k: v for k, v in given.items() if v is not None})
-    ride_dates = dates.get("rides", [])
-    status_dates = dates.get("scooter_status", [])
-    repair_dates = dates.get("maintenance", [])
-    refresh_zone_kpi(wh, ride_dates)
-    refresh_idle_hours(wh, status_dates)
-    refresh_market_summary(wh, sorted(set(ride_dates) | set(repair_dates)))
-    touched = sorted(set(ride_dates) | set(status_dates) | set(repair_dates))
-    if score_anomalies and touched:
-        inputs = detection_inputs(wh, touched[0], touched[-1])
-        found = detect_from_warehouse(wh, touched[0], touched[-1], inputs).filter(
-            F.col("anomaly_date").isin(touched)
-        )
-        _, high = persist_new_anomalies(found, wh, run_time)
-        if high:
-            write_digest(wh)
+    given = {source: df for source, df in given.items() if df is not None}
+    with wh.all_at_once():
+        writes = [partial(wh.write_load, df, FACT_OF_SOURCE[s], load_id) for s, df in given.items()]
+        touched = dict(zip(given, run_together(wh.spark, *writes)))
+        refresh_marts_on(wh, *[touched.get(s, []) for s in ("rides", "scooter_status", "maintenance")])
+    return sorted({d for found in touched.values() for d in found})
+
+
+def apply_drop(
+    wh: Warehouse, load_id: str, *, score_anomalies: bool = True,
+    run_time: dt.datetime | None = None, **tables: DataFrame | None,
+) -> None:
+    """Load one drop (``rides``, ``status``, ``maintenance``) and log new anomalies on its dates."""
+    dates = load_drop(wh, load_id, **tables)
+    if score_anomalies and dates:
+        log_anomalies_on(wh, dates, run_time)
+
+
+def apply_waiting_drops(wh: Warehouse, drops: Iterable[tuple[str, dict[str, DataFrame | None]]]) -> None:
+    """Apply several drops in order, as after an outage.
+
+    The anomalies of each drop are scored on the marts as they were right after it, while
+    the next drop is being loaded. After a stop, start again from the last drop applied.
+    """
+    log = Warehouse(wh.spark, wh.root)  # commits on its own, next to the loads
+    with ThreadPoolExecutor(1) as scorer:
+        scoring = None
+        for load_id, tables in drops:
+            dates = load_drop(wh, load_id, **tables)
+            if scoring is not None:
+                scoring.result()
+            score = inheritable_thread_target(wh.spark)(log_anomalies_on)
+            scoring = scorer.submit(score, log, dates, None, wh.snapshot()) if dates else None
+        if scoring is not None:
+            scoring.result()
+
+
+def apply_corrected_drops(wh: Warehouse, rides: DataFrame, load_ids: Collection[str]) -> list[dt.date]:
+    """Replace ride drops by their corrected versions and refresh the marts.
+
+    ``rides`` has a column ``load_id`` besides those of the fact; ``load_ids`` names
+    every corrected drop, so that one without rows left is emptied. Rows of other
+    drops stay. Returns the dates that either version touches.
+    """
+    with wh.all_at_once():
+        dates = wh.write_loads(rides, "fact_rides", load_ids)
+        refresh_marts_on(wh, ride_dates=dates)
+    return dates

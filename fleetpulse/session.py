@@ -8,8 +8,12 @@ module reads it from the session and hands out fresh sub-folders of it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
 
 # Settings every fleetpulse job relies on: UTC calendar dates, runtime
 # re-planning with skew handling, and exact (non-legacy) semantics.
@@ -86,3 +90,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """Run independent Spark jobs at the same time and return their results in order.
+
+    Small jobs then share the cluster instead of waiting for each other.
+    """
+    if not jobs:
+        return []
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [r.result() for r in running]

@@ -76,6 +76,25 @@ ANOMALIES = _struct(
 )
 ANOMALY_LOG = T.StructType(ANOMALIES.fields + [T.StructField("detected_at", TS, True)])
 
+# Running results that streams add to, so that no batch reads old fact rows again.
+# ``level`` is "zone" or "market"; market rows have no zone.
+RIDE_DAY_IDS = _struct(
+    ("ride_date", DATE), ("level", S), ("market_id", I), ("zone_id", I), ("kind", S), ("id", S),
+)
+RIDE_DAY_SUMS = _struct(
+    ("ride_date", DATE), ("level", S), ("market_id", I), ("zone_id", I), ("rides", L),
+    ("revenue_usd", MONEY), ("duration_sec", L), ("durations", L), ("distance_m", L),
+    ("distances", L), ("riders", L), ("scooters", L),
+)
+STATUS_DAY_SUMS = _struct(
+    ("snapshot_date", DATE), ("market_id", I), ("zone_id", I), ("snapshots", L), ("idle", L),
+    ("battery_pct", L), ("batteries", L),
+)
+# The anomaly log while data still arrives: the deliveries that logged and ended an entry.
+ANOMALY_HISTORY = T.StructType(
+    ANOMALIES.fields + [T.StructField("logged_on", DATE), T.StructField("withdrawn_on", DATE)]
+)
+
 # The input tables by name, as delivered in a source folder.
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "markets": MARKETS,
