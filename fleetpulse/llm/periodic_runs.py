@@ -33,7 +33,13 @@ def z_function(s: list[int]) -> list[int]:
     z = [0] * n
     left = right = 0
     for i in range(1, n):
-        k = min(right - i, z[i - left]) if i < right else 0
+        k = 0
+        if i < right:
+            k = z[i - left]
+            if k < right - i:  # ends inside the part already compared
+                z[i] = k
+                continue
+            k = right - i
         while i + k < n and s[k] == s[i + k]:
             k += 1
         z[i] = k
@@ -64,37 +70,55 @@ def _tile(words: np.ndarray, centre: int, reach: int, periods: list[int]) -> Ite
             yield p, centre - first, centre + after
 
 
+class _BlockHashes:
+    """Hashes of blocks of words, comparable between any two places of a text."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        self._n = len(words)
+        keys = (words.astype(np.uint64) + np.uint64(1)) * _BASE
+        keys ^= keys >> np.uint64(29)
+        self._powers = np.full(self._n + 1, _BASE)
+        self._powers[0] = 1
+        np.multiply.accumulate(self._powers, out=self._powers)
+        self._sums = np.zeros(self._n + 1, np.uint64)
+        np.cumsum(keys * self._powers[:-1], out=self._sums[1:])
+
+    def repeats(self, at: np.ndarray, size: int, period: np.ndarray) -> np.ndarray:
+        """Whether blocks of ``size`` words probably equal those a period later."""
+        fits = (at >= 0) & (at + period + size <= self._n)
+        at, period = np.where(fits, at, 0), np.where(fits, period, 0)
+        here = (self._sums[at + size] - self._sums[at]) * self._powers[period]
+        return fits & (here == self._sums[at + period + size] - self._sums[at + period])
+
+
 def run_fragments(words: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """``(period, first, last)``: words first to last-1 equal those a period later."""
-    n = len(words)
-    keys = (words.astype(np.uint64) + np.uint64(1)) * _BASE
-    keys ^= keys >> np.uint64(29)
-    powers = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n, _BASE)]))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(keys * powers[:n], dtype=np.uint64)])
-
-    def alike(at: np.ndarray, size: int, period: np.ndarray) -> np.ndarray:
-        """Whether blocks of ``size`` words and those a period later have equal hashes."""
-        fits = (at >= 0) & (at + period + size <= n)
-        at = np.where(fits, at, 0)
-        later = np.where(fits, at + period, 0)
-        here = (sums[at + size] - sums[at]) * powers[np.where(fits, period, 0)]
-        return fits & (here == sums[later + size] - sums[later])
-
-    low = 1
+    n, low, hashes = len(words), 1, None
+    padded = np.concatenate([[-2], words, np.full(n + 2, -1)]).astype(words.dtype)
     while 2 * low <= n:
+        # The shortest match stretch of a run with a period of this octave.
         step = min(max(MIN_LENGTH - p, p) for p in range(low, min(2 * low, low + MIN_LENGTH)))
-        centres = np.arange(0, n - low, step)
-        padded = np.concatenate([words, np.full(2 * low, -1, words.dtype)])
-        ahead = np.lib.stride_tricks.sliding_window_view(padded, low)[centres + low]
-        rows, offsets = np.nonzero(ahead == words[centres, None])
-        at, periods = centres[rows], offsets + low
-        half = (step + 1) // 2
-        likely = alike(at, half, periods) | alike(at - step // 2, step // 2, periods)
-        tiles = defaultdict(list)
-        for centre, p in zip(at[likely].tolist(), periods[likely].tolist()):
-            tiles[centre].append(p)
-        for centre, found in tiles.items():
-            yield from _tile(words, centre, step, found)
+        if step == low:
+            tiles = padded[1 : 1 + n // low * low + low].reshape(-1, low)
+            rows, offsets = np.nonzero(tiles[1:] == tiles[:-1, :1])
+        else:
+            centres = np.arange(0, n - low, step)
+            ahead = padded[1 + low + centres[:, None] + np.arange(low)]
+            rows, offsets = np.nonzero(ahead == words[centres, None])
+        at, periods = rows * step, offsets + low
+        # A neighbour of the centre must match as well; that leaves few candidates.
+        later = at + periods
+        near = (padded[at + 2] == padded[later + 2]) | (padded[at] == padded[later])
+        if near.any():
+            at, periods = at[near], periods[near]
+            hashes = hashes or _BlockHashes(words)
+            half = step // 2
+            likely = hashes.repeats(at, step - half, periods) | hashes.repeats(at - half, half, periods)
+            found = defaultdict(list)
+            for centre, p in zip(at[likely].tolist(), periods[likely].tolist()):
+                found[centre].append(p)
+            for centre, candidates in found.items():
+                yield from _tile(words, centre, step, candidates)
         low *= 2
 
 
