@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
@@ -55,7 +56,8 @@ class BlockReader(HTMLParser):
         self.open: list[tuple[str, object]] = [("", root)]
         self.blocks: list[tuple[object, str, int]] = []
         self.text: list[str] = []
-        self.hidden, self.links, self.linked = "", 0, 0
+        self.counts: Counter[str] = Counter()  # open elements by tag
+        self.hidden, self.depth, self.links, self.linked = "", 0, 0, 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -65,9 +67,10 @@ class BlockReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.hidden:
+            self.depth += tag == self.hidden
             return
         if tag in HIDDEN:
-            self.hidden = tag
+            self.hidden, self.depth = tag, 1
             return
         if tag in INLINE:
             self.links += tag == "a"
@@ -76,13 +79,19 @@ class BlockReader(HTMLParser):
         self.links = 0
         if tag in VOID:
             return
-        if tag in SIBLINGS or self.open[-1][0] == "p":
-            same = SIBLINGS.get(tag, ())
-            if self.open[-1][0] == "p" or self.open[-1][0] in same:
-                self.open.pop()
+        if self.open[-1][0] == "p":
+            self.close_last()
+        if self.open[-1][0] in SIBLINGS.get(tag, ()):
+            self.close_last()
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
         tokens = [f"<{tag}>"] if tag not in ("div", "section", "body", "html") else []
         self.open.append((tag, self.grow(self.open[-1][1], tokens + _TOKEN.findall(names))))
+        self.counts[tag] += 1
+
+    def close_last(self) -> str:
+        tag = self.open.pop()[0]
+        self.counts[tag] -= 1
+        return tag
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         if tag not in HIDDEN:
@@ -90,17 +99,17 @@ class BlockReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
-            if tag == self.hidden:
+            self.depth -= tag == self.hidden
+            if not self.depth:
                 self.hidden = ""
             return
         if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
             return
         self.flush()
-        for i in range(len(self.open) - 1, max(0, len(self.open) - 50), -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        # Each element is closed once, so that long unclosed lists stay cheap.
+        while self.counts[tag] and self.close_last() != tag:
+            pass
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:

@@ -68,18 +68,28 @@ def tokenized_pieces(
     text: str = "text",
 ) -> DataFrame:
     """One row per piece, with its task and its number among that task's equal lengths."""
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_dir))
+    share = docs.sparkSession.sparkContext.broadcast
+    ranks = share(read_ranks(tokenizer_dir))
+    slow = share(read_ranks(tokenizer_dir, "byte_bpe_50k.json"))
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = make_encoder(ranks.value)
+
+        def encode(value: str) -> list[int]:
+            try:
+                return encoder.encode(value, allowed_special="all")
+            except ValueError:  # the fast one gives up on very long runs of white space
+                from tokenizers import Tokenizer
+
+                return Tokenizer.from_buffer(slow.value).encode(value, add_special_tokens=False).ids
+
         task = TaskContext.get().partitionId()
         seen: Counter[int] = Counter()
         for batch in batches:
             rows, all_ids = [], []
             for doc, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(value.as_py() or "", allowed_special="all")
-                ids = np.array([*ids, END_TOKEN], "<u4")
+                ids = np.array([*encode(value.as_py() or ""), END_TOKEN], "<u4")
                 starts = cut(len(ids), sequence)
                 for i, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                     own = ids[start:end]
