@@ -604,6 +604,14 @@ def detect_anomalies(
     return A.detect_anomalies(*_detect_args(t), date_from, date_to)
 
 
+def high_severity_digest(
+    spark: SparkSession, source_dir: str, date_from: DateLike = SCORING_FROM,
+    date_to: DateLike = SCORING_TO,
+) -> DataFrame:
+    """The digest lines of a range, without logging anything."""
+    return A.high_severity_digest(detect_anomalies(spark, source_dir, date_from, date_to))
+
+
 def _baseline_sql(src: str, keys: list[str], date_col: str, metric: str) -> str:
     on = " AND ".join(f"h.{k} = t.{k}" for k in keys)
     key_list = ", ".join(f"t.{k}" for k in keys)
