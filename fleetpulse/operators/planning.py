@@ -182,3 +182,26 @@ def judge_rides(rides: DataFrame) -> DataFrame:
         "reason",
         F.when(F.col("_latest") > 1, "duplicate_rides").when(bad_fare, "null_or_zero_fares"),
     ).drop("_latest")
+
+
+def scooter_status_history(status: DataFrame) -> DataFrame:
+    """Spells of successive snapshots with the same market, zone and status per scooter.
+
+    ``valid_to`` is the start of the scooter's next spell, null for its latest. Repeated
+    snapshots count once; a missing one does not end a spell.
+    """
+    in_time = Window.partitionBy("scooter_id").orderBy("snapshot_at")
+    place = F.struct("market_id", "zone_id", "status")
+    changed = (~F.lag(place).over(in_time).eqNullSafe(place)).cast("int")
+    spells = (
+        status.select("scooter_id", "snapshot_at", "market_id", "zone_id", "status")
+        .dropDuplicates(["scooter_id", "snapshot_at"])
+        .withColumn("_changed", changed)
+        .withColumn("_spell", F.sum("_changed").over(in_time))
+        .groupBy("scooter_id", "_spell", "market_id", "zone_id", "status")
+        .agg(F.min("snapshot_at").alias("valid_from"), F.count(F.lit(1)).alias("snapshots"))
+    )
+    next_start = F.lead("valid_from").over(Window.partitionBy("scooter_id").orderBy("valid_from"))
+    return spells.select(
+        "scooter_id", "market_id", "zone_id", "status", "valid_from", next_start.alias("valid_to"), "snapshots"
+    )

@@ -873,6 +873,26 @@ FROM rides
 """
 
 
+def scooter_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each scooter stood, in which status and for how long."""
+    return P.scooter_status_history(_t(spark, source_dir).scooter_status)
+
+
+SCOOTER_STATUS_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT scooter_id, snapshot_at, market_id, zone_id, status FROM scooter_status),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY scooter_id ORDER BY snapshot_at)
+          - row_number() OVER (PARTITION BY scooter_id, market_id, zone_id, status ORDER BY snapshot_at) AS g
+  FROM s),
+g AS (
+  SELECT scooter_id, market_id, zone_id, status, min(snapshot_at) AS valid_from, count(*) AS snapshots
+  FROM n GROUP BY scooter_id, market_id, zone_id, status, g)
+SELECT scooter_id, market_id, zone_id, status, valid_from,
+       lead(valid_from) OVER (PARTITION BY scooter_id ORDER BY valid_from) AS valid_to, snapshots
+FROM g
+"""
+
+
 # -------------------------------------------------------------- catalogue
 
 CATALOG: dict[str, Callable[..., DataFrame]] = {
