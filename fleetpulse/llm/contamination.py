@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.shared import free_name, own_columns
+
 MIN_MATCH = 5  # words
 MIN_COVERAGE = 0.5  # of an item's words
 BLOCK_WORDS = 1_000_000
@@ -178,8 +180,9 @@ def leaked_items(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage, columns unchanged."""
-    found = docs.withColumn("_leaks", leaked_items(benchmark))
-    return found.filter(F.size("_leaks") == 0).select([F.col(f"`{c}`") for c in docs.columns])
+    leaks = free_name(docs, "leaks")
+    found = docs.withColumn(leaks, leaked_items(benchmark))
+    return found.filter(F.size(leaks) == 0).select(own_columns(docs))
 
 
 def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,57 +1,92 @@
 """Probabilistic automata that learn the format of strings from examples.
 
-The examples form a prefix tree with counts. States whose outgoing and ending
-frequencies agree within a Hoeffding bound are merged, which turns
-repeated structure into loops. The result gives any string a likelihood; a
-string that leaves the learned format has none.
+The examples form a prefix tree with counts, in which a dot is a separator and all other characters
+count as filler. States after which strings go on alike, within a Hoeffding bound, are merged. That
+keeps the lengths of fixed formats and turns variable parts into loops. Each state then learns from
+the examples which characters appear there. The result gives any string a likelihood; a string that
+leaves the learned format has none.
 """
 
 from __future__ import annotations
 
 import math
+import statistics
 import string
+from collections import Counter
 
-# Characters of one class are interchangeable within a format; every other
-# character stands for itself.
-_CLASSES = {"0": string.digits, "a": "abcdef", "g": string.ascii_lowercase[6:],
-            "A": "ABCDEF", "G": string.ascii_uppercase[6:]}
-_SYMBOLS = str.maketrans({c: k for k, chars in _CLASSES.items() for c in chars})
-_SIZES = {k: len(chars) for k, chars in _CLASSES.items()}
+# An unseen character is as likely as its class was, if any of the class was seen.
+_CLASSES = (string.digits, "abcdef", string.ascii_lowercase[6:], "ABCDEF", string.ascii_uppercase[6:], *"+/_.=-")
+PAIR_WEIGHT = 50  # uses of a character before its pairs count more than single characters
+REPEATS = 0.1  # chance that ordinary text repeats a character just so, as in rulers and fillers
+_CLASS_WEIGHT = 5  # examples that the class counts for, against the characters themselves
+
+
+def _symbol(character: str) -> str:
+    return "." if character == "." else "x"
+
+
+def _character_logs(seen: Counter) -> dict[str, float]:
+    """Log2 probability of each character of the classes in ``seen``."""
+    total, out = sum(seen.values()), {}
+    for chars in _CLASSES:
+        share = sum(seen[c] for c in chars) / total
+        if share:
+            for c in chars:
+                out[c] = math.log2((seen[c] + _CLASS_WEIGHT * share / len(chars)) / (total + _CLASS_WEIGHT))
+    return out
 
 
 class FormatAutomaton:
-    """Learned from ``examples``; ``score`` is the mean log2 likelihood a character."""
+    """Learned from ``examples``, which hold letters, digits and ``+/_.=-``.
+
+    Every fifth example is held back to set how likely a string must be to be accepted.
+    """
 
     def __init__(self, examples: list[str], alpha: float = 0.05):
+        held_back = examples[4::5] or examples
+        if len(examples) > 4:
+            examples = [x for i, x in enumerate(examples) if i % 5 != 4]
         self._bound = math.sqrt(0.5 * math.log(2 / alpha))
         self._next: list[dict[str, int]] = [{}]  # state -> symbol -> state
         self._count: list[dict[str, int]] = [{"": 0}]  # symbol -> uses; "": ends here
         for text in sorted(examples):
-            self._add(text.translate(_SYMBOLS))
+            self._add(map(_symbol, text))
         self._merge_states()
-        self._log = [
-            {s: math.log2(n / sum(c.values()) / _SIZES.get(s, 1)) for s, n in c.items() if n}
-            for c in self._count
-        ]
-        # One example in a hundred may be an outlier that should not set the bar.
-        scores = sorted(map(self.score, examples))
-        self.lowest = scores[len(scores) // 100] if scores else math.inf
+        self._end = [math.log2(c[""] / sum(c.values())) if c[""] else -math.inf for c in self._count]
+        self._characters = self._learn_characters(examples)
+        means = [self.score(x) / (len(x) + 1) for x in held_back]
+        means = [x for x in means if x > -math.inf]
+        self.lowest = statistics.fmean(means) - 3 * statistics.pstdev(means) if means else math.inf
 
     def score(self, text: str) -> float:
-        """Mean log2 likelihood a character, the end included; -inf outside the format."""
+        """Log2 likelihood, the end included; -inf outside the format."""
         state, total = 0, 0.0
-        for symbol in text.translate(_SYMBOLS):
-            if symbol not in self._log[state]:
+        for c in text:
+            log = self._characters[state].get(c)
+            if log is None:
                 return -math.inf
-            total += self._log[state][symbol]
-            state = self._next[state][symbol]
-        return (total + self._log[state].get("", -math.inf)) / (len(text) + 1)
+            total += log
+            state = self._next[state][_symbol(c)]
+        return total + self._end[state]
 
     def accepts(self, text: str) -> bool:
-        """Whether ``text`` is as likely as the less likely examples."""
-        return self.score(text) >= self.lowest
+        """Whether ``text`` is, by its length, at most three deviations less likely than the examples."""
+        return self.score(text) / (len(text) + 1) >= self.lowest
 
-    def _add(self, symbols: str) -> None:
+    def _learn_characters(self, examples: list[str]) -> list[dict[str, float]]:
+        seen = [Counter() for _ in self._next]
+        for text in examples:
+            state = 0
+            for c in text:
+                seen[state][c] += 1
+                state = self._next[state][_symbol(c)]
+        going_on = [1 - c[""] / max(sum(c.values()), 1) for c in self._count]
+        return [
+            {c: log + math.log2(on) for c, log in _character_logs(chars).items()} if chars and on else {}
+            for chars, on in zip(seen, going_on)
+        ]
+
+    def _add(self, symbols) -> None:
         state = 0
         for s in symbols:
             self._count[state][s] = self._count[state].get(s, 0) + 1
@@ -72,6 +107,8 @@ class FormatAutomaton:
             if not n or not m:
                 continue
             slack = self._bound * (1 / math.sqrt(n) + 1 / math.sqrt(m))
+            if slack >= 1:
+                continue  # too few strings to tell, here and further on
             if any(abs(x.get(s, 0) / n - y.get(s, 0) / m) > slack for s in x.keys() | y.keys()):
                 return False
             shared = self._next[a].keys() & self._next[b].keys()
@@ -115,3 +152,22 @@ class FormatAutomaton:
         number = {state: i for i, state in enumerate(final)}
         self._count = [self._count[state] for state in final]
         self._next = [{s: number[to] for s, to in self._next[x].items()} for x in final]
+
+
+class OrdinaryText:
+    """Likelihood of a string as ordinary text, by pairs of characters in ``examples``."""
+
+    def __init__(self, examples: list[str]):
+        self._pairs = Counter(pair for x in examples for pair in zip(" " + x, x))
+        self._firsts = Counter(c for x in examples for c in " " + x[:-1])
+        self._singles = Counter(c for x in examples for c in x)
+        self._total = self._singles.total()
+
+    def score(self, text: str) -> float:
+        """Log2 likelihood; pairs back off to characters, and those to an even choice."""
+        total, size = 0.0, sum(map(len, _CLASSES))
+        for a, b in zip(" " + text, text):
+            single = (self._singles[b] + 1) / (self._total + size)
+            pair = (self._pairs[a, b] + PAIR_WEIGHT * single) / (self._firsts[a] + PAIR_WEIGHT)
+            total += math.log2((1 - REPEATS) * pair + REPEATS * (a == b))
+        return total

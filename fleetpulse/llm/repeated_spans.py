@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.shared import save_shared
+from fleetpulse.llm.shared import free_name, own_columns, save_shared
 
 MIN_WORDS = 20
 PART_WORDS = 16  # one word in so many ends a part
@@ -119,30 +119,33 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``.
 
     Adds ``n_removed`` (sentences and parts of long ones) and ``first_seen_in`` (ids of the documents that
-    keep the passages).
+    keep the passages). Where ``docs`` has columns of these names, they stay and the new ones begin with
+    an underscore.
     """
+    runs, seen, gone = (free_name(docs, c) for c in ("runs", "first_seen_in", "n_removed"))
+    new = free_name(docs, "cut")
 
     @F.pandas_udf("text string, n_removed int")
-    def cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
         def one(text: str | None, ranges) -> tuple[str | None, int]:
             if text is None or ranges is None:
                 return None, 0
             parts = text_parts(text)
-            gone = np.zeros(len(parts), bool)
+            cut_off = np.zeros(len(parts), bool)
             for r in ranges:
-                gone[r["first"] : r["last"] + 1] = True
-            return "".join(p for p, g in zip(parts, gone) if not g), int(gone.sum())
+                cut_off[r["first"] : r["last"] + 1] = True
+            return "".join(p for p, c in zip(parts, cut_off) if not c), int(cut_off.sum())
 
-        return pd.DataFrame(map(one, texts, runs), columns=["text", "n_removed"])
+        return pd.DataFrame(map(one, texts, places), columns=["text", "n_removed"])
 
-    found = repeated_runs(docs)
-    hit = F.col("runs").isNotNull()
-    joined = docs.join(found, "doc_id", "left").withColumn("_cut", cut(F.when(hit, F.col("text")), "runs"))
-    columns = {"text": F.when(hit, F.col("_cut.text")).otherwise(F.col("text"))}
+    found = repeated_runs(docs).withColumnsRenamed({"runs": runs, "first_seen_in": seen})
+    hit = F.col(runs).isNotNull()
+    joined = docs.join(found, "doc_id", "left").withColumn(new, cut(F.when(hit, F.col("text")), runs))
+    columns = {"text": F.when(hit, F.col(f"{new}.text")).otherwise(F.col("text"))}
     return joined.select(
-        *[columns.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns],
-        F.coalesce("_cut.n_removed", F.lit(0)).alias("n_removed"),
-        F.coalesce("first_seen_in", F.array().cast("array<bigint>")).alias("first_seen_in"),
+        *[columns.get(c, own).alias(c) for c, own in zip(docs.columns, own_columns(docs))],
+        F.coalesce(f"{new}.n_removed", F.lit(0)).alias(gone),
+        F.coalesce(seen, F.array().cast("array<bigint>")).alias(seen),
     )
 
 

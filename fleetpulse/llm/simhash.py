@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.shared import connected_components, save_shared
+from fleetpulse.llm.shared import connected_components, own_columns, save_shared
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2  # the grid search below is exact up to this distance
@@ -158,14 +158,14 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> D
     found = near_duplicate_groups(docs, shingle_words=shingle_words)
     found = save_shared(found, "near-duplicates")
     others = found.filter("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti").select(own_columns(docs))
     # Only ids that occur on several rows need their rows compared.
     counts = found.filter("doc_id = component_id").groupBy("doc_id").count()
     repeated = counts.filter("count > 1").select("doc_id")
     if repeated.isEmpty():
         return kept
     one_each = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(one_each)
+    return kept.join(repeated, "doc_id", "left_anti").select(own_columns(docs)).unionByName(one_each)
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -196,7 +196,7 @@ def test_secret_spans_and_redaction(spark):
         f"é {token}", "ſecret = abcdefghijklmnop",
     ]
     docs = frame(spark, texts)
-    rows = {r.doc_id: r.spans for r in secret_scan.find_secrets(docs, {}).collect()}
+    rows = {r.doc_id: r.spans for r in secret_scan.find_secrets(docs, None).collect()}
     assert [tuple(s) for s in rows[0]] == [("assign", 2, 45), ("hex", 13, 45)]
     assert [tuple(s) for s in rows[1]] == [("access", 0, 20)]
     assert [tuple(s) for s in rows[5]] == [("hex", 2, 34)]
@@ -218,7 +218,7 @@ def test_learned_format_adds_spans(spark):
     draw = random.Random(4)
     make = lambda: "".join(draw.choices("ABCDEFGHIJ0123456789", k=24))
     docs = frame(spark, [f"token={make()}" for _ in range(80)] + [f"bare {make()} here", "Unremarkable-words-2"])
-    formats = secret_scan.learn_formats(secret_scan.labelled_credentials(docs))
+    formats = secret_scan.learn_formats(secret_scan.sample_tokens(docs))
     rows = {r.doc_id: r.spans for r in secret_scan.find_secrets(docs, formats).collect()}
     assert [tuple(s) for s in rows[80]] == [("format", 5, 29)] and rows[81] == []
 
