@@ -16,6 +16,7 @@ from collections import Counter
 
 # An unseen character is as likely as its class was, if any of the class was seen.
 _CLASSES = (string.digits, "abcdef", string.ascii_lowercase[6:], "ABCDEF", string.ascii_uppercase[6:], *"+/_.=-")
+EVEN_WEIGHT = 1000  # characters that must be seen before their shares count more than an even choice
 PAIR_WEIGHT = 50  # uses of a character before its pairs count more than single characters
 REPEATS = 0.1  # chance that ordinary text repeats a character just so, as in rulers and fillers
 _CLASS_WEIGHT = 5  # examples that the class counts for, against the characters themselves
@@ -167,7 +168,7 @@ class OrdinaryText:
         """Log2 likelihood; pairs back off to characters, and those to an even choice."""
         total, size = 0.0, sum(map(len, _CLASSES))
         for a, b in zip(" " + text, text):
-            single = (self._singles[b] + 1) / (self._total + size)
+            single = (self._singles[b] + EVEN_WEIGHT / size) / (self._total + EVEN_WEIGHT)
             pair = (self._pairs[a, b] + PAIR_WEIGHT * single) / (self._firsts[a] + PAIR_WEIGHT)
             total += math.log2((1 - REPEATS) * pair + REPEATS * (a == b))
         return total
