@@ -16,7 +16,10 @@ from collections import Counter
 
 # An unseen character is as likely as its class was, if any of the class was seen.
 _CLASSES = (string.digits, "abcdef", string.ascii_lowercase[6:], "ABCDEF", string.ascii_uppercase[6:], *"+/_.=-")
-EVEN_WEIGHT = 1000  # characters that must be seen before their shares count more than an even choice
+# Shares of characters to expect before any text was seen, and how many seen characters outweigh them.
+_EXPECTED = {string.ascii_lowercase: 0.8, string.digits: 0.08, string.ascii_uppercase: 0.06, "+/_.=-": 0.06}
+_EXPECTED_SHARE = {c: share / len(chars) for chars, share in _EXPECTED.items() for c in chars}
+EXPECTED_WEIGHT = 1000
 PAIR_WEIGHT = 50  # uses of a character before its pairs count more than single characters
 REPEATS = 0.1  # chance that ordinary text repeats a character just so, as in rulers and fillers
 _CLASS_WEIGHT = 5  # examples that the class counts for, against the characters themselves
@@ -165,10 +168,10 @@ class OrdinaryText:
         self._total = self._singles.total()
 
     def score(self, text: str) -> float:
-        """Log2 likelihood; pairs back off to characters, and those to an even choice."""
-        total, size = 0.0, sum(map(len, _CLASSES))
+        """Log2 likelihood; pairs back off to characters, and those to their expected shares."""
+        total = 0.0
         for a, b in zip(" " + text, text):
-            single = (self._singles[b] + EVEN_WEIGHT / size) / (self._total + EVEN_WEIGHT)
+            single = (self._singles[b] + EXPECTED_WEIGHT * _EXPECTED_SHARE[b]) / (self._total + EXPECTED_WEIGHT)
             pair = (self._pairs[a, b] + PAIR_WEIGHT * single) / (self._firsts[a] + PAIR_WEIGHT)
             total += math.log2((1 - REPEATS) * pair + REPEATS * (a == b))
         return total
