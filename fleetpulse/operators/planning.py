@@ -205,3 +205,52 @@ def scooter_status_history(status: DataFrame) -> DataFrame:
     return spells.select(
         "scooter_id", "market_id", "zone_id", "status", "valid_from", next_start.alias("valid_to"), "snapshots"
     )
+
+
+def overlapping_rides(rides: DataFrame) -> DataFrame:
+    """Rides during which their scooter was on another ride as well, and on how many.
+
+    Of each ride the row that arrived last counts. A ride that starts just when another ends does not
+    overlap it. Rides that end before they start hold no time and are left out.
+
+    Overlaps are counted, not listed: as many as the rides begun before this one's end, less those
+    over by its start. Running counts are kept by day on top of each earlier day's total, so no task
+    needs all rides of a scooter, and a faulty id on many rides costs no pairs.
+    """
+    columns = ["scooter_id", "market_id", "started_at", "ended_at", "fare_usd"]
+    last = rides.groupBy("ride_id").agg(F.max_by(F.struct(*columns), "ingested_at").alias("ride"))
+    last = last.filter("ride.ended_at >= ride.started_at")
+    instant = F.col("ride.started_at") == F.col("ride.ended_at")
+    event = F.explode(F.array(
+        F.struct(F.unix_micros("ride.started_at").alias("at"), F.lit(1).alias("begins")),
+        F.struct(F.unix_micros("ride.ended_at").alias("at"), F.lit(0).alias("begins")),
+    ))
+    events = last.select("ride_id", "ride", instant.alias("instant"), event.alias("event")).select(
+        "ride_id", "ride", "instant", "event.*", F.col("ride.scooter_id").alias("scooter_id"),
+        F.expr("event.at div 86400000000").alias("day"),
+    )
+    earlier_days = Window.partitionBy("scooter_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("scooter_id", "day").agg(
+        F.sum("begins").alias("begun"), F.sum(1 - F.col("begins")).alias("over")
+    )
+    days = days.select("scooter_id", "day", *[
+        F.coalesce(F.sum(c).over(earlier_days), F.lit(0)).alias(c) for c in ("begun", "over")
+    ])
+    in_day = Window.partitionBy("scooter_id", "day").orderBy("at")
+    begun = F.sum("begins").over(in_day.rangeBetween(Window.unboundedPreceding, -1))
+    over = F.sum(1 - F.col("begins")).over(in_day.rangeBetween(Window.unboundedPreceding, 0))
+    # Rides without duration at the same instant are over by each other's start, but never began before it.
+    same = F.sum(F.when(F.col("instant"), F.col("begins")).otherwise(0)).over(in_day.rangeBetween(0, 0))
+    counted = events.select(
+        "*", F.coalesce(begun, F.lit(0)).alias("begun_today"), over.alias("over_today"), same.alias("same")
+    ).join(days, ["scooter_id", "day"])
+    share = F.when(
+        F.col("begins") == 1,
+        F.when(F.col("instant"), F.col("same")).otherwise(-1) - F.col("over") - F.col("over_today"),
+    ).otherwise(F.col("begun") + F.col("begun_today"))
+    return (
+        counted.groupBy("ride_id")
+        .agg(F.first("ride").alias("ride"), F.sum(share).alias("overlapping_rides"))
+        .filter("overlapping_rides > 0")
+        .select("ride_id", "ride.*", "overlapping_rides")
+    )

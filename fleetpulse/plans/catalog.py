@@ -893,6 +893,23 @@ FROM g
 """
 
 
+def overlapping_rides(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rides that cannot all be real, because their scooter was on another ride at the same time."""
+    return P.overlapping_rides(_t(spark, source_dir).rides)
+
+
+OVERLAPPING_RIDES_SQL = """
+WITH r AS (
+  SELECT * FROM rides
+  QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY ingested_at DESC) = 1)
+SELECT a.ride_id, a.scooter_id, a.market_id, a.started_at, a.ended_at, a.fare_usd, count(*) AS overlapping_rides
+FROM r a JOIN r b
+  ON a.scooter_id = b.scooter_id AND a.ride_id <> b.ride_id
+ AND a.started_at < b.ended_at AND b.started_at < a.ended_at
+GROUP BY ALL
+"""
+
+
 # -------------------------------------------------------------- catalogue
 
 CATALOG: dict[str, Callable[..., DataFrame]] = {
