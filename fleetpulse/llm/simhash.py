@@ -126,7 +126,8 @@ def close_pairs(prints: DataFrame) -> DataFrame:
         & F.expr(f"bit_count(a.fp ^ b.fp) <= {MAX_BITS}")
         & F.expr(once)
     )
-    return a.join(b, met).selectExpr("a.id a", "b.id b")
+    # The grid is some 50 times its input, so its size estimate is far too low for a broadcast.
+    return a.hint("merge").join(b, met).selectExpr("a.id a", "b.id b")
 
 
 def near_duplicate_groups(

@@ -449,3 +449,10 @@ def test_digest_lists_spans(spark, tmp_path):
     want = "hex:0:16,assign:17:39,hex:23:39"
     assert rows[0].spans == want and rows[0].base_sha256 == hashlib.sha256(want.encode()).hexdigest()
     assert rows[1].base_sha256 == hashlib.sha256(b"").hexdigest() and rows[1].n_hex == 0
+
+
+def test_fingerprint_grid_is_never_broadcast(spark):
+    """The grid holds many times the rows of its input, whatever the size estimates say."""
+    rows = shared.save_shared(spark.range(50).selectExpr("id", "id * 7 fp"), "few-fingerprints")
+    plan = simhash.close_pairs(rows)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
