@@ -184,17 +184,25 @@ def judge_rides(rides: DataFrame) -> DataFrame:
     ).drop("_latest")
 
 
+_SNAPSHOTS_PER_TASK = 300_000
+
+
 def scooter_status_history(status: DataFrame) -> DataFrame:
     """Spells of successive snapshots with the same market, zone and status per scooter.
 
     ``valid_to`` is the start of the scooter's next spell, null for its latest. Repeated
     snapshots count once; a missing one does not end a spell.
+
+    Snapshots are dealt out by scooter once, to as many tasks as their number asks for. They
+    compress so well that tasks cut by size would each sort far too many.
     """
+    tasks = max(status.sparkSession.sparkContext.defaultParallelism, status.count() // _SNAPSHOTS_PER_TASK + 1)
     in_time = Window.partitionBy("scooter_id").orderBy("snapshot_at")
     place = F.struct("market_id", "zone_id", "status")
     changed = (~F.lag(place).over(in_time).eqNullSafe(place)).cast("int")
     spells = (
         status.select("scooter_id", "snapshot_at", "market_id", "zone_id", "status")
+        .repartition(tasks, "scooter_id")
         .dropDuplicates(["scooter_id", "snapshot_at"])
         .withColumn("_changed", changed)
         .withColumn("_spell", F.sum("_changed").over(in_time))

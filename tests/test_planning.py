@@ -92,3 +92,15 @@ def test_top_zones_break_ties_by_name_and_skip_null_fares(spark):
         "PT", D1, day(1), limit=3,
     ).collect()
     assert [r.zone_name for r in out] == ["Zone C", "Zone A", "Zone B"]
+
+
+def test_history_tasks_follow_the_number_of_snapshots(spark, monkeypatch):
+    """However small the snapshots are on disk, no task gets more than its share of them."""
+    monkeypatch.setattr(P, "_SNAPSHOTS_PER_TASK", 10)
+    status = spark.range(500).selectExpr(
+        "concat('S-', id % 100) scooter_id", "timestamp_seconds(id) snapshot_at", "1 market_id", "2 zone_id",
+        "'available' status",
+    )
+    history = P.scooter_status_history(status)
+    assert history.rdd.getNumPartitions() == 51
+    assert {(r.snapshots, r.valid_to) for r in history.collect()} == {(5, None)}
