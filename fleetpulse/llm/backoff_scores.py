@@ -8,7 +8,8 @@ Every n-gram occurs at least in the document that is scored, so a text of garble
 ``mean_log_score_elsewhere`` therefore leaves out the document's own occurrences. A word that no
 other document has backs off once more, from a count of one.
 
-N-grams of all orders are counted by 64-bit hashes of their words. Documents are taken in
+N-grams of all orders are counted by hashes of ``HASH_BITS`` bits. Every bit takes room in the
+shuffle; with these, one n-gram in seven million shares its hash among 10 billion different ones. Documents are taken in
 blocks of about ``BLOCK_WORDS`` words. Each block sends its different n-grams, with their counts,
 to shards by range of hash. A shard adds up what all blocks sent and answers each with totals
 in the same order, so that neither a vocabulary nor a model is ever held in one place, and
@@ -37,6 +38,7 @@ BACKOFF = 0.4
 BLOCK_WORDS = 1_500_000
 SHARDS = 256  # at least; more where a shard would get over SHARD_WORDS words
 SHARD_WORDS = 1_000_000
+HASH_BITS = 56
 START = xxhash.xxh64_intdigest("")  # stands before the first word
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _WORD = re.compile(r"\w+")
@@ -114,7 +116,7 @@ def _grams(words: bytes, places: bytes, sizes: np.ndarray) -> tuple[np.ndarray,
     grams[0] = single
     for k in range(1, ORDER):
         grams[k, 1:] = grams[k - 1, :-1] * _MIX + single[1:]
-    return grams, before >= np.arange(ORDER)[:, None]
+    return grams >> np.uint64(64 - HASH_BITS), before >= np.arange(ORDER)[:, None]
 
 
 def _log_scores(counts: np.ndarray, fits: np.ndarray, total: np.ndarray | int) -> np.ndarray:
@@ -132,7 +134,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     blocks = save_shared(word_blocks(docs), "word-blocks")
     total = blocks.agg(F.sum("n_words")).first()[0] or 0
     shards = max(SHARDS, -(-total // SHARD_WORDS))
-    edges = np.array([(i << 64) // shards for i in range(1, shards)], np.uint64)
+    edges = np.array([(i << HASH_BITS) // shards for i in range(1, shards)], np.uint64)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -387,6 +387,17 @@ def test_backoff_scores_match_plain_counts(spark, monkeypatch):
     assert min((r for r in rows.values() if r.n_words > 1), key=lambda r: r.mean_log_score_elsewhere).doc_id == 10
 
 
+def test_ngram_hashes_take_less_than_five_bytes_each():
+    draw = np.random.default_rng(1)
+    words = np.unique(draw.integers(0, 2**63, 20_000).astype(np.uint64))
+    places = draw.integers(0, len(words), 300_000).astype(np.uint32)
+    pack = backoff_scores._pack
+    grams, fits = backoff_scores._grams(pack(words), pack(places), np.array([len(places)]))
+    grams = np.unique(grams[fits])
+    assert len(grams) > 600_000
+    assert len(pack(np.diff(grams, prepend=np.uint64(0)))) < 5 * len(grams)
+
+
 def test_perplexity_model_sums_to_one_and_separates(spark, odd):
     texts = [prose(i, 2) for i in range(30)] + ["XQ#Z JJ#KW " * 30]
     docs = frame(spark, texts)
