@@ -1,13 +1,16 @@
 """Quality by perplexity under a modified Kneser-Ney model of trusted text.
 
-The model predicts each character of a word from up to ``ORDER - 1`` before it. It is trained on at
-most ``SAMPLE_DOCUMENTS`` trusted documents, none longer than ``SAMPLE_CHARS``. Its counts are Spark
+The model predicts each character of a word from up to ``ORDER - 1`` before it. Its counts are Spark
 tables, sharded by n-gram: each order is joined with the totals of its
-contexts and with the probabilities of the next lower order. The finished table is as bounded as the
-sample, so tasks hold all of it and score whole texts without a shuffle.
+contexts and with the probabilities of the next lower order. The finished table has a row for each
+different n-gram within words, so it grows far slower than the text. Tasks hold all of it and
+score whole texts without a shuffle.
+
+Every trusted document teaches. The documents are dealt into two halves by id, with a model for each, and
+are judged by the model of the other half. So no document vouches for itself.
 
 A document is kept if its perplexity does not exceed its language's threshold: a high quantile of
-trusted documents that the model has not seen, widened by ``MARGIN``. Languages
+all trusted documents, widened by ``MARGIN``. Languages
 without such documents use the quantile over all of them. A null text or one without words has no
 perplexity and is not kept. Without any trusted text there is no model, and every document is kept.
 """
@@ -16,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,25 +27,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.shared import save_shared
+from fleetpulse.session import run_together
 
 ORDER = 5
-SAMPLE_DOCUMENTS = 3_000
-SAMPLE_CHARS = 20_000
 CHARACTERS = 5_000  # an unseen character is one of so many
 QUANTILE = 0.995
 MARGIN = 1.15
+IDS_SENT = 2_000_000  # up to so many trusted ids go to every task; beyond that, texts are shuffled by id
 SPACE = r"[\x20\x09-\x0D]+"
 
 
-def ngram_counts(texts: DataFrame, order: int = ORDER) -> DataFrame:
-    """``(gram, n)`` for every n-gram up to ``order`` that ends on a predicted character.
+def word_counts(texts: DataFrame, *keys: str) -> DataFrame:
+    """``(word, n)`` over all of ``texts (text)``, for each value of ``keys``."""
+    words = texts.select(*keys, F.explode(F.split("text", SPACE)).alias("word"))
+    return words.filter("word != ''").groupBy(*keys, "word").agg(F.count("*").alias("n"))
+
+
+def ngram_counts(words: DataFrame, order: int = ORDER) -> DataFrame:
+    """``(gram, n)`` for every n-gram up to ``order`` that ends on a predicted character of ``words (word, n)``.
 
     A word is read as ``\\x02word\\x03``. N-grams of the full order and those from a
     word's start have plain counts. All others have the number of
     different characters before them, as Kneser-Ney smoothing asks.
     """
-    word = F.explode(F.split("text", SPACE)).alias("word")
-    words = texts.select(word).filter("word != ''").groupBy("word").agg(F.count("*").alias("n"))
     words = words.select(F.concat(F.lit("\x02"), "word", F.lit("\x03")).alias("word"), "n")
     ends = F.explode(F.sequence(F.lit(2), F.length("word"))).alias("end")
     sizes = F.explode(F.sequence(F.lit(1), F.least("end", F.lit(order)))).alias("size")
@@ -90,7 +98,12 @@ class KneserNey:
 
 def train_kneser_ney(texts: DataFrame) -> KneserNey:
     """Interpolated modified Kneser-Ney smoothing over ``texts (text)``."""
-    counts = save_shared(ngram_counts(texts), "kneser-ney")
+    return train_on_words(word_counts(texts))
+
+
+def train_on_words(words: DataFrame) -> KneserNey:
+    """As ``train_kneser_ney``, from the ``word_counts`` of the texts."""
+    counts = save_shared(ngram_counts(words), "kneser-ney")
     cut = _discounts(counts)
     context = F.expr("substring(gram, 1, length(gram) - 1)")
     lower = None
@@ -111,38 +124,42 @@ def train_kneser_ney(texts: DataFrame) -> KneserNey:
             below = F.col("below")
         p = (F.col("n") - F.col("taken")) / F.col("total") + F.col("spare") * below
         lower = save_shared(joined.select("gram", p.alias("p")), "kneser-ney")
-        grams |= {r.gram: math.log(r.p) for r in lower.collect()}
-        contexts |= {r.context: math.log(r.spare) for r in totals.collect()}
+        for known, found in ((grams, lower), (contexts, totals.select("context", "spare"))):
+            keys, values = found.toArrow().columns
+            known.update(zip(keys.to_pylist(), np.log(values.to_numpy()).tolist()))
     return KneserNey(grams, contexts)
 
 
-def perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
-    """``(doc_id, lang, perplexity)`` per character of every row of ``docs``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def perplexities(docs: DataFrame, models: list[KneserNey]) -> DataFrame:
+    """``(doc_id, lang, half, perplexity)`` per character of every row of ``docs``, by ``models[half]``."""
+    shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         class Known(dict):
+            def __init__(self, model: KneserNey):
+                self.model = model
+
             def __missing__(self, word: str) -> float:
                 if len(self) > 300_000:
                     self.clear()
-                self[word] = found = shared.value.word(word)
+                self[word] = found = self.model.word(word)
                 return found
 
-        known = Known()
+        known = [Known(model) for model in shared.value]
         for batch in batches:
             found = []
-            for text in batch.column(2):
+            for half, text in zip(batch.column(2).to_pylist(), batch.column(3)):
                 words = (text.as_py() or "").encode().split()  # bytes split at ASCII white space
                 words = [w.decode() for w in words]
                 size = sum(map(len, words)) + len(words)
-                total = sum(map(known.__getitem__, words))
+                total = sum(map(known[half].__getitem__, words))
                 found.append(math.exp(min(-total / size, 700)) if words else None)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array(found, pa.float64())], ["doc_id", "lang", "perplexity"]
+                [*batch.columns[:3], pa.array(found, pa.float64())], ["doc_id", "lang", "half", "perplexity"]
             )
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text")
-    return rows.mapInArrow(run, "doc_id long, lang string, perplexity double")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "half", "text")
+    return rows.mapInArrow(run, "doc_id long, lang string, half int, perplexity double")
 
 
 def judge_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -151,19 +168,22 @@ def judge_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ``trusted (doc_id)`` names the documents that set the standard.
     """
     trusted = trusted.select("doc_id").filter("doc_id is not null").distinct()
-    usable = docs.filter(F.length("text").between(1, SAMPLE_CHARS)).select("doc_id")
-    chosen = usable.join(trusted, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id")
-    # At most half the trusted documents teach, so that others can set the threshold.
-    half = min(SAMPLE_DOCUMENTS, -(-trusted.count() // 2))
-    chosen = save_shared(chosen.limit(half), "trusted-sample")
-    if chosen.isEmpty():
+    docs = docs.withColumn("half", F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(2)).cast("int"))
+    sent = F.broadcast(trusted) if trusted.count() <= IDS_SENT else trusted
+    words = save_shared(word_counts(docs.join(sent, "doc_id", "left_semi"), "half"), "trusted-words")
+    halves = [words.filter(F.col("half") == half) for half in (0, 1)]
+    taught = [half for half in (0, 1) if not halves[half].isEmpty()]
+    if not taught:
         return docs.select(
             F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.lit(None).cast("double").alias("perplexity"),
             F.lit(None).cast("double").alias("threshold"), F.lit(True).alias("kept"),
         )
-    model = train_kneser_ney(docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text"))
-    scored = save_shared(perplexities(docs, model), "perplexities")
-    unseen = scored.join(trusted, "doc_id", "left_semi").join(F.broadcast(chosen), "doc_id", "left_anti")
+    models = run_together(docs.sparkSession, *[partial(train_on_words, halves[half]) for half in taught])
+    # The other half judges. A single model judges all, and only documents it has not seen set the threshold.
+    scored = save_shared(perplexities(docs, models[::-1] if len(models) == 2 else models * 2), "perplexities")
+    unseen = scored.join(trusted, "doc_id", "left_semi")
+    if len(models) == 1:
+        unseen = unseen.filter(F.col("half") != taught[0])
     high = (F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN).alias("threshold")
     by_language = unseen.groupBy("lang").agg(high).filter("threshold is not null")
     overall = unseen.agg(high).first()[0]

@@ -418,6 +418,14 @@ def test_perplexity_model_sums_to_one_and_separates(spark, odd):
     assert perplexity_filter.judge_perplexity(odd, docs.select("doc_id").limit(0)).count() == len(ODD)
 
 
+def test_every_trusted_document_teaches_whatever_its_length(spark):
+    docs = frame(spark, [prose(i, 200) for i in range(12)] + ["XQ#Z JJ#KW " * 30])
+    assert docs.filter("doc_id < 12 and length(text) <= 20000").isEmpty()
+    rows = perplexity_filter.judge_perplexity(docs, docs.filter("doc_id < 12")).collect()
+    assert all(r.perplexity is not None for r in rows)
+    assert {r.doc_id for r in rows if not r.kept} == {12}
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     clean = [prose(i, 6) for i in range(8)]
     leak = sentence(random.Random(500), 40)
