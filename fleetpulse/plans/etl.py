@@ -102,7 +102,7 @@ def promote_facts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     rows, read back from the written facts.
     """
     run_together(wh.spark, *[
-        partial(wh.replace, wh.read(STAGING_OF_SOURCE[source]), fact)
+        partial(wh.replace_in_order, wh.read(STAGING_OF_SOURCE[source]), fact)
         for source, fact in FACT_OF_SOURCE.items()
     ])
     return fact_partition_counts(wh)

@@ -14,7 +14,7 @@ from fleetpulse.operators import marts as M
 from fleetpulse.plans import detection, etl, incremental, nightly, upkeep
 from fleetpulse.sources.tables import FleetTables
 from fleetpulse.sources.versions import VersionFiles
-from fleetpulse.sources.warehouse import Warehouse
+from fleetpulse.sources.warehouse import TABLES, Warehouse
 from fleetpulse.streaming import marts as stream_marts
 from tests.conftest import rows_match
 
@@ -249,3 +249,18 @@ def test_marts_computed_ahead_include_rows_that_others_write(spark, tables):
     dates = [r[0] for r in second[1]["rides"].select("ride_date").distinct().collect()]
     now = M.daily_zone_kpi(tables.rides).filter(F.col("kpi_date").isin(dates))
     same_rows(wh.read_dates("mv_daily_zone_kpi", dates), now)
+
+
+@pytest.mark.parametrize("in_order", [True, False])
+def test_full_loads_leave_few_files_per_date(spark, in_order):
+    """Rows stored by date need no shuffle; others are brought together by date first."""
+    date = F.date_add(F.lit(dt.date(2024, 1, 1)), (F.col("id") / 100 if in_order else F.col("id") % 40).cast("int"))
+    rows = spark.range(0, 4000, 1, 20).select(
+        F.col("id").cast("string").alias("event_id"), date.alias("event_date"), F.lit(1).alias("market_id")
+    )
+    names = [f.name for f in TABLES["fact_maintenance"][0].fields]
+    rows = rows.select("*", *[F.lit(None).alias(n) for n in names if n not in rows.columns])
+    wh = Warehouse(spark, scratch())
+    wh.replace_in_order(rows, "fact_maintenance")
+    same_rows(wh.read("fact_maintenance").select("event_id", "event_date"), rows.select("event_id", "event_date"))
+    assert wh.files("fact_maintenance").count() <= 4 * 40
